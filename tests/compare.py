@@ -21,11 +21,13 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return float(f"{v:.6g}")
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
@@ -52,7 +54,7 @@ def _norm(v):
     except (TypeError, ValueError):
         pass
     if hasattr(v, "item"):
-        return v.item()
+        return _norm(v.item())
     return v
 
 
