@@ -78,3 +78,24 @@ def test_quality_report(files):
         "03_incremental_load_003.csv": (False, 0, 0, 0, False),
         "04_incremental_load_004.csv": (True, 1, 2, 2, False),
     }
+
+
+@pytest.mark.parametrize("name", ["check_track_type_shape", "check_track_type_unique", "check_track_type_not_blank",
+                                  "check_track_type_allowed", "track_type_quality_report"])
+def test_checks_match_reference_sql(spark, files, name):
+    import duckdb
+
+    from pitwall.plans import reference_sql
+    from tests.compare import assert_same
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("track_type_files", files.toPandas())
+    job = {
+        "check_track_type_shape": lambda f: lookup.check_shape(f),
+        "check_track_type_unique": lambda f: lookup.check_unique(lookup.lookup_lines(f)),
+        "check_track_type_not_blank": lambda f: lookup.check_not_blank(lookup.lookup_lines(f)),
+        "check_track_type_allowed": lambda f: lookup.check_allowed(lookup.lookup_lines(f)),
+        "track_type_quality_report": lambda f: lookup.quality_report(f),
+    }[name]
+    assert assert_same(job(files), con, reference_sql.statement(name)) > 0
