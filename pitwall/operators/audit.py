@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import is_int_text, strict_date, utc_day
+from pitwall.functions import strict_date, utc_day
+from pitwall.operators.latest import latest_by_key
 from pitwall.schemas import PAYLOAD_FIELDS
 
 PAYLOAD_ROW = [f for f in PAYLOAD_FIELDS]
@@ -28,43 +29,48 @@ def duplicate_landings(landing: DataFrame) -> DataFrame:
 
     Phase 1 shuffles only fixed-size digests (two independent hashes and the length)
     to find candidate groups; phase 2 compares the full text exactly, but only for
-    files in a candidate group, so unique bodies never cross the network."""
+    files in a candidate group, so unique bodies never cross the network. Group
+    measures are aggregated (partially, before the shuffle) and joined back, so a body
+    landed very many times is never gathered into one task."""
     digest = [F.xxhash64("body").alias("h1"), F.hash("body").alias("h2"), F.length("body").alias("n")]
     keyed = landing.select("file_path", "body", *digest)
     candidates = (keyed.groupBy("h1", "h2", "n").agg(F.count(F.lit(1)).alias("c"))
                   .where(F.col("c") > 1).select("h1", "h2", "n"))
     suspects = keyed.join(candidates, ["h1", "h2", "n"], "left_semi")
-    w = Window.partitionBy("h1", "h2", "n", "body")
-    grouped = suspects.select(
-        "file_path",
-        F.min("file_path").over(w).alias("duplicate_of"),
-        F.count(F.lit(1)).over(w).alias("copies"),
-    )
-    return grouped.where(F.col("copies") > 1)
+    groups = (suspects.groupBy("h1", "h2", "n", "body")
+              .agg(F.min("file_path").alias("duplicate_of"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    return suspects.join(groups, ["h1", "h2", "n", "body"], "inner").select("file_path", "duplicate_of", "copies")
 
 
 def repeated_history_rows(raw: DataFrame) -> DataFrame:
-    """(file, load time) pairs stored on more than one row, and whether the copies are identical."""
-    counted = raw.groupBy("file_path", "load_date_time").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.to_json(F.struct(*[F.col(c) for c in raw.columns]))).alias("variants"))
-    return counted.where(F.col("copies") > 1).select(
+    """(file, load time) pairs stored on more than one row, and whether the copies are identical.
+
+    Keys that repeat are found from the two key columns alone; only their rows are then
+    rendered whole for the equality test."""
+    repeated = (raw.groupBy("file_path", "load_date_time").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    rows = raw.join(repeated.select("file_path", "load_date_time"), ["file_path", "load_date_time"], "left_semi")
+    whole = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
+    variants = rows.groupBy("file_path", "load_date_time").agg(F.count_distinct(whole).alias("variants"))
+    return repeated.join(variants, ["file_path", "load_date_time"]).select(
         "file_path", "load_date_time", "copies", (F.col("variants") == 1).alias("identical"))
 
 
 def batch_load_ties(raw: DataFrame) -> DataFrame:
-    """Races whose newest load time is shared by two or more files."""
-    loads = raw.where(F.col("races.raceId").isNotNull()).select(
-        F.col("races.raceId").alias("race_id"), "file_path", "load_date_time", "file_modification_time")
-    per_file = loads.groupBy("race_id", "file_path", "load_date_time").agg(
-        F.max("file_modification_time").alias("fmt"))
-    w = Window.partitionBy("race_id")
-    newest = per_file.withColumn("top", F.max("load_date_time").over(w)).where(
-        F.col("load_date_time") == F.col("top"))
-    agg = newest.groupBy("race_id", "load_date_time").agg(
-        F.count(F.lit(1)).alias("tied_files"),
-        F.max(F.struct("fmt", "file_path")).getField("file_path").alias("winner_file_path"))
-    return agg.where(F.col("tied_files") >= 2)
+    """Races whose newest load time is shared by two or more files.
+
+    Loads are aggregated per (race, load time) first; the newest of those per race is then
+    picked with a top-1 window that is limited on both sides of its shuffle."""
+    per_load = (raw.where(F.col("races.raceId").isNotNull())
+                .groupBy(F.col("races.raceId").alias("race_id"), "load_date_time", "file_path")
+                .agg(F.max("file_modification_time").alias("fmt"))
+                .groupBy("race_id", "load_date_time")
+                .agg(F.count(F.lit(1)).alias("tied_files"),
+                     F.max(F.struct("fmt", "file_path")).getField("file_path").alias("winner_file_path")))
+    newest = latest_by_key(per_load, ["race_id"], ["load_date_time"])
+    return newest.where(F.col("tied_files") >= 2).select("race_id", "load_date_time", "tied_files",
+                                                         "winner_file_path")
 
 
 def reload_corrections(results: DataFrame) -> DataFrame:

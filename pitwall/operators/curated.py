@@ -132,25 +132,39 @@ ATTRIBUTES = ["name", "surname", "shortname", "nationality", "birthday", "number
 def driver_attribute_history(drivers: DataFrame) -> DataFrame:
     """SCD type 2 view of drivers: one row per maximal run of equal attributes over race dates.
 
-    A version starts where the attribute tuple differs from the previous row of the
-    same driver (NULL-safe). Rows are windowed per driver; the per-driver history is
-    bounded by the number of results a driver has, not by the table."""
+    Runs are found in two stages so that no task holds one driver's whole history:
+
+    1. Rows are cut into chunks (driver, race date, load hour), contiguous ranges of the
+       driver's total order. Within a chunk a window keeps only rows whose attributes differ
+       from the previous row, plus the chunk's first row; each chunk also reports its last
+       attributes.
+    2. Across a driver's chunk summaries (far fewer rows), a chunk's first row starts a new
+       version only if its attributes differ from the previous chunk's last ones.
+    """
     order = ["race_date", "load_date_time", "file_modification_time", "file_path", "result_index"]
-    w = Window.partitionBy("driver_id").orderBy(*order)
     attrs = F.struct(*ATTRIBUTES)
     rows = drivers.where(F.col("driver_id").isNotNull() & F.col("race_date").isNotNull()).select(
-        "driver_id", *order, *ATTRIBUTES, attrs.alias("a"))
-    marked = rows.withColumn("prev", F.lag("a").over(w)).withColumn(
-        "starts", (F.col("prev").isNull() | ~F.col("prev").eqNullSafe(F.col("a"))).cast("int"))
-    # First row of each driver has prev NULL and always starts a version; a later row whose
-    # previous attribute struct is NULL cannot occur because the struct itself is never NULL.
-    versioned = marked.withColumn("version", F.sum("starts").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    starts = versioned.where(F.col("starts") == 1).select(
-        "driver_id", "version", F.col("race_date").alias("valid_from"), *ATTRIBUTES)
+        "driver_id", *order, *ATTRIBUTES, attrs.alias("a"),
+        F.date_trunc("hour", "load_date_time").alias("load_hour"))
+    chunk = ["driver_id", "race_date", "load_hour"]
+    in_chunk = Window.partitionBy(*chunk).orderBy(*order[1:])
+    marked = rows.select(
+        "*", F.lag("a").over(in_chunk).alias("prev"), F.row_number().over(in_chunk).alias("pos"))
+    candidates = marked.where((F.col("pos") == 1) | ~F.col("prev").eqNullSafe(F.col("a")))
+    seq = F.struct(*order[1:])
+    summaries = (rows.groupBy(*chunk).agg(F.max_by("a", seq).alias("last_a"))
+                 .withColumn("prev_last", F.lag("last_a").over(
+                     Window.partitionBy("driver_id").orderBy("race_date", "load_hour")))
+                 .select(*chunk, "prev_last"))
+    starts = (candidates.join(summaries, chunk, "left")
+              .where((F.col("pos") > 1) | F.col("prev_last").isNull() | ~F.col("prev_last").eqNullSafe(F.col("a"))))
+    w = Window.partitionBy("driver_id").orderBy(*order)
+    versions = starts.select(
+        "driver_id", F.row_number().over(w).cast("int").alias("version"),
+        F.col("race_date").alias("valid_from"), *ATTRIBUTES)
     vw = Window.partitionBy("driver_id").orderBy("version")
     nxt = F.lead("valid_from").over(vw)
-    return starts.select(
+    return versions.select(
         "driver_id", "version", "valid_from",
         nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),
