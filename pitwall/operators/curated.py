@@ -99,9 +99,13 @@ def current_classification(raw: DataFrame, latest: DataFrame | None = None) -> D
     winners = latest.select(
         "race_id", F.col("latest_file_path").alias("file_path"),
         F.col("latest_load_date_time").alias("load_date_time"))
+    results = F.arrays_zip(
+        F.col("races.results.driver.driverId").alias("driver_id"),
+        F.col("races.results.team.teamId").alias("team_id"),
+        F.col("races.results.position").alias("position"),
+        F.col("races.results.points").alias("points"))
     rows = raw.where(F.col("races.raceId").isNotNull()).select(
-        F.col("races.raceId").alias("race_id"), "file_path", "load_date_time",
-        F.col("races.results").alias("results"))
+        F.col("races.raceId").alias("race_id"), "file_path", "load_date_time", results.alias("results"))
     # A payload stored twice under one (file, load) pair appears twice; keep one copy.
     chosen = rows.join(winners, ["race_id", "file_path", "load_date_time"], "left_semi")
     chosen = latest_by_key(chosen, ["race_id"], [F.to_json("results")])
@@ -109,8 +113,8 @@ def current_classification(raw: DataFrame, latest: DataFrame | None = None) -> D
     return exploded.select(
         "race_id",
         F.col("result_index").cast("int").alias("result_index"),
-        F.col("r.driver.driverId").alias("driver_id"),
-        F.col("r.team.teamId").alias("team_id"),
+        F.col("r.driver_id").alias("driver_id"),
+        F.col("r.team_id").alias("team_id"),
         F.col("r.position").alias("position"),
         int_or_null(F.col("r.position")).alias("position_int"),
         F.col("r.points").cast("double").alias("points"),

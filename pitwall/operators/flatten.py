@@ -51,12 +51,17 @@ def race_header(raw: DataFrame) -> DataFrame:
     )
 
 
-def _unnest_results(raw: DataFrame, *extra: Column) -> DataFrame:
-    """posexplode of races.results: a NULL or empty array yields no row."""
+def _unnest_results(raw: DataFrame, fields: dict[str, str], *extra: Column) -> DataFrame:
+    """posexplode of races.results: a NULL or empty array yields no row.
+
+    Only the named element fields are taken, each as a parallel array
+    (``races.results.driver.driverId`` and so on) zipped back together. Unlike exploding
+    the element struct, this lets Parquet read just those nested leaves."""
+    arrays = [F.col(f"races.results.{path}").alias(alias) for alias, path in fields.items()]
     return raw.select(
         *extra,
         *_lineage(),
-        F.posexplode(F.col("races.results")).alias("result_index", "r"),
+        F.posexplode(F.arrays_zip(*arrays)).alias("result_index", "r"),
     )
 
 
@@ -64,6 +69,8 @@ def race_results(raw: DataFrame) -> DataFrame:
     """One typed row per result element with race header and first circuit id."""
     rows = _unnest_results(
         raw,
+        {"driver_id": "driver.driverId", "team_id": "team.teamId", "grid": "grid", "position": "position",
+         "points": "points", "fast_lap": "fastLap", "gap": "time"},
         F.col("season").try_cast("int").alias("season_year"),
         F.col("races.raceId").alias("race_id"),
         _first_circuit().getField("circuitId").alias("circuit_id"),
@@ -74,14 +81,14 @@ def race_results(raw: DataFrame) -> DataFrame:
     )
     return rows.select(
         "season_year", "race_id",
-        F.col("r.driver.driverId").alias("driver_id"),
-        F.col("r.team.teamId").alias("team_id"),
+        F.col("r.driver_id").alias("driver_id"),
+        F.col("r.team_id").alias("team_id"),
         "circuit_id", "race_name", "race_round", "race_date", "race_time",
         F.col("r.grid").alias("driver_race_grid_position"),
         F.col("r.position").alias("driver_race_final_position"),
         F.col("r.points").cast("float").alias("driver_race_points"),
-        F.col("r.fastLap").alias("driver_race_fast_lap"),
-        F.col("r.time").alias("driver_race_gap_with_win_time"),
+        F.col("r.fast_lap").alias("driver_race_fast_lap"),
+        F.col("r.gap").alias("driver_race_gap_with_win_time"),
         F.col("result_index").cast("int").alias("result_index"),
         *LINEAGE,
     )
@@ -89,15 +96,18 @@ def race_results(raw: DataFrame) -> DataFrame:
 
 def race_drivers(raw: DataFrame) -> DataFrame:
     """One driver row per result element (not deduplicated), birthday parsed from either layout."""
-    rows = _unnest_results(raw, _race_date())
+    fields = {"driver_id": "driver.driverId", "name": "driver.name", "surname": "driver.surname",
+              "shortname": "driver.shortName", "nationality": "driver.nationality", "birthday": "driver.birthday",
+              "number": "driver.number"}
+    rows = _unnest_results(raw, fields, _race_date())
     return rows.select(
-        F.col("r.driver.driverId").alias("driver_id"),
-        F.col("r.driver.name").alias("name"),
-        F.col("r.driver.surname").alias("surname"),
-        F.col("r.driver.shortName").alias("shortname"),
-        F.col("r.driver.nationality").alias("nationality"),
-        parse_birthday(F.col("r.driver.birthday")).alias("birthday"),
-        F.col("r.driver.number").try_cast("int").alias("number"),
+        F.col("r.driver_id").alias("driver_id"),
+        F.col("r.name").alias("name"),
+        F.col("r.surname").alias("surname"),
+        F.col("r.shortname").alias("shortname"),
+        F.col("r.nationality").alias("nationality"),
+        parse_birthday(F.col("r.birthday")).alias("birthday"),
+        F.col("r.number").try_cast("int").alias("number"),
         "race_date",
         F.col("result_index").cast("int").alias("result_index"),
         *LINEAGE,
@@ -106,14 +116,17 @@ def race_drivers(raw: DataFrame) -> DataFrame:
 
 def race_teams(raw: DataFrame) -> DataFrame:
     """One team row per result element (not deduplicated), with the feed's names normalised."""
-    rows = _unnest_results(raw, _race_date())
+    fields = {"team_id": "team.teamId", "name": "team.teamName", "nationality": "team.nationality",
+              "first": "team.firstAppareance", "cc": "team.constructorsChampionships",
+              "dc": "team.driversChampionships"}
+    rows = _unnest_results(raw, fields, _race_date())
     return rows.select(
-        F.col("r.team.teamId").alias("team_id"),
-        F.col("r.team.teamName").alias("name"),
-        F.col("r.team.nationality").alias("nationality"),
-        F.col("r.team.firstAppareance").try_cast("int").alias("first_appearance"),
-        F.col("r.team.constructorsChampionships").try_cast("int").alias("constructors_championships"),
-        F.col("r.team.driversChampionships").try_cast("int").alias("drivers_championships"),
+        F.col("r.team_id").alias("team_id"),
+        F.col("r.name").alias("name"),
+        F.col("r.nationality").alias("nationality"),
+        F.col("r.first").try_cast("int").alias("first_appearance"),
+        F.col("r.cc").try_cast("int").alias("constructors_championships"),
+        F.col("r.dc").try_cast("int").alias("drivers_championships"),
         "race_date",
         F.col("result_index").cast("int").alias("result_index"),
         *LINEAGE,
@@ -157,8 +170,9 @@ def birthday_texts(raw: DataFrame) -> DataFrame:
 
 def unparsed_birthdays(raw: DataFrame) -> DataFrame:
     """(driver, birthday text) pairs whose text is not a date under the accepted layouts."""
-    drivers = raw.select(F.explode(F.col("races.results.driver")).alias("d")).select(
-        F.col("d.driverId").alias("driver_id"), F.col("d.birthday").alias("birthday_text"))
+    pairs = F.arrays_zip(F.col("races.results.driver.driverId").alias("driver_id"),
+                         F.col("races.results.driver.birthday").alias("birthday_text"))
+    drivers = raw.select(F.explode(pairs).alias("d")).select("d.driver_id", "d.birthday_text")
     bad = drivers.where(F.col("birthday_text").isNotNull() & parse_birthday("birthday_text").isNull())
     return bad.groupBy("driver_id", "birthday_text").agg(F.count(F.lit(1)).alias("occurrences"))
 
@@ -192,10 +206,7 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     )
 
     def per_result(r: Column, i: Column) -> Column:
-        pos = r.getField("position")
-        num = r.getField("driver").getField("number")
-        cc = r.getField("team").getField("constructorsChampionships")
-        dc = r.getField("team").getField("driversChampionships")
+        pos, num, cc, dc = (r.getField(f) for f in ("position", "number", "cc", "dc"))
         return F.array(
             _failure(i, "position", pos, pos.isNotNull() & ~is_int_text(pos)),
             _failure(i, "number", num, _long_out_of_int(num)),
@@ -203,7 +214,14 @@ def cast_failures(raw: DataFrame) -> DataFrame:
             _failure(i, "driversChampionships", dc, _long_out_of_int(dc)),
         )
 
-    result_level = F.flatten(F.transform(F.coalesce(F.col("races.results"), F.array()), per_result))
+    # Parallel arrays of just the checked fields keep the Parquet read narrow.
+    results = F.arrays_zip(
+        F.col("races.results.position").alias("position"),
+        F.col("races.results.driver.number").alias("number"),
+        F.col("races.results.team.constructorsChampionships").alias("cc"),
+        F.col("races.results.team.driversChampionships").alias("dc"),
+    )
+    result_level = F.flatten(F.transform(F.coalesce(results, F.array()), per_result))
     candidates = F.filter(F.concat(race_level, result_level), lambda x: x.getField("failed"))
     rows = raw.select("file_path", "load_date_time", F.explode(candidates).alias("f"))
     return (rows.groupBy("file_path", "load_date_time", F.col("f.result_index").alias("result_index"),

@@ -37,3 +37,11 @@ def test_batch_jobs_run_no_python(spark):
                  "cast_failures", "track_type_quality_report", "late_loaded_races", "duplicate_landings"]:
         plan = _plan(getattr(jobs, name)(spark, root))
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_result_unnesting_reads_only_used_leaves(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    plan = _plan(jobs.fact_race_results(spark, root))
+    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    for unused in ("birthday", "nationality", "teamName", "lapRecord", "retired"):
+        assert unused not in read_schema, unused
