@@ -34,6 +34,12 @@ def _lookup_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "track_type_files")
 
 
+def base_url_text(raw: DataFrame) -> str:
+    """The API base URL recorded in the history (most frequent prefix), as one driver-side value."""
+    prefix = F.regexp_extract("source_url", r"^(.*)/[^/]*/[^/]*/race$", 1)
+    return raw.select(prefix.alias("b")).where(F.col("b") != "").agg(F.mode("b")).first()[0] or ""
+
+
 def base_url_of(raw: DataFrame) -> Column:
     """The API base URL as recorded in the history's source URLs (most frequent prefix),
     as a scalar subquery so no value passes through the driver."""
@@ -327,9 +333,7 @@ def track_type_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed-file records into a raw payload table (exactly once) and return it."""
     out = run_dir(spark, "ingest_landing_files")
-    raw = _raw(spark, root)
-    base = raw.select(F.regexp_extract("source_url", r"^(.*)/[^/]*/[^/]*/race$", 1).alias("b")).where(
-        F.col("b") != "").agg(F.mode("b")).first()[0] or ""
+    base = base_url_text(_raw(spark, root))
     landed = stream_table(spark, root, "landing_files")
     await_all([ingest_landing(landed, f"{out}/raw_race", f"{out}/_checkpoint", base)])
     return spark.read.schema(schemas.RAW_RACE).parquet(f"{out}/raw_race")
@@ -393,9 +397,7 @@ def run_incremental(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled run into a new warehouse: the stored history seeds the child tables,
     landed files and lookup files are ingested, then views are recomputed."""
     out = run_dir(spark, "run_incremental")
-    raw = _raw(spark, root)
-    base = raw.select(F.regexp_extract("source_url", r"^(.*)/[^/]*/[^/]*/race$", 1).alias("b")).where(
-        F.col("b") != "").agg(F.mode("b")).first()[0] or ""
+    base = base_url_text(_raw(spark, root))
     return pipeline.run_incremental(
         spark, f"{out}/warehouse",
         landing=lambda: stream_table(spark, root, "landing_files"),
@@ -407,9 +409,7 @@ def run_incremental(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """A first run, then a full refresh of every dataset from the retained inputs."""
     out = run_dir(spark, "full_refresh")
-    raw = _raw(spark, root)
-    base = raw.select(F.regexp_extract("source_url", r"^(.*)/[^/]*/[^/]*/race$", 1).alias("b")).where(
-        F.col("b") != "").agg(F.mode("b")).first()[0] or ""
+    base = base_url_text(_raw(spark, root))
     kwargs = dict(
         landing=lambda: stream_table(spark, root, "landing_files"),
         lookup_files=lambda: stream_table(spark, root, "track_type_files"),

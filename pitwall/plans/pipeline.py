@@ -11,7 +11,6 @@ files, and never fetches.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pitwall.streaming.flows import (
     ingest_lookup,
     read_lookup_rows,
 )
-from pitwall.streaming.sinks import list_dirs, path_exists
+from pitwall.streaming.sinks import list_dirs, materialize, path_exists, read_materialized
 
 STREAMING_TABLES = ["raw_race", "circuit_track_type", *CHILDREN]
 VIEWS = ["dim_drivers", "dim_teams", "dim_circuits", "fact_race_results", "driver_performance_summary",
@@ -71,17 +70,10 @@ class Warehouse:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
 
     def materialize(self, name: str, df: DataFrame) -> str:
-        target = f"{self.base(name)}/snapshot={int(time.time() * 1000)}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        return materialize(df, self.base(name))
 
     def read_view(self, name: str) -> DataFrame:
-        snaps = sorted(
-            (int(d[9:]) for d in list_dirs(self.spark, self.base(name))
-             if d.startswith("snapshot=") and path_exists(self.spark, f"{self.base(name)}/{d}/_SUCCESS")))
-        if not snaps:
-            raise FileNotFoundError(f"{name} has not been materialized yet")
-        return self.spark.read.parquet(f"{self.base(name)}/snapshot={snaps[-1]}")
+        return read_materialized(self.spark, self.base(name))
 
     def read_stream_table(self, name: str) -> DataFrame:
         path = self.table(name)

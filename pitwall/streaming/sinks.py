@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -99,3 +100,54 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def landed_stream_schema() -> StructType:
     return LANDED_FILE
+
+
+def read_json_stream(spark: SparkSession, path: str, schema: StructType, glob: str = "*.json",
+                     multi_line: bool = False, mode: str = "PERMISSIVE", streaming: bool = True) -> DataFrame:
+    """New JSON files of a folder parsed with a fixed schema, plus their path and modification time.
+
+    One document per line by default (permissive: an unreadable line is an all-NULL row);
+    ``multi_line`` reads each file as one document or array."""
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.schema(schema).option("pathGlobFilter", glob).option("multiLine", multi_line)
+          .option("mode", mode).json(path))
+    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").alias("file_modification_time"))
+
+
+def read_csv_stream(spark: SparkSession, path: str, schema: StructType, glob: str = "*.csv",
+                    streaming: bool = True) -> DataFrame:
+    """New CSV files of a folder with a header, bound to a fixed schema.
+
+    The header must name the schema's columns (``enforceSchema`` off), so a file with
+    swapped or renamed columns fails the read instead of silently swapping values."""
+    reader = spark.readStream if streaming else spark.read
+    df = (reader.schema(schema).option("header", True).option("enforceSchema", False)
+          .option("pathGlobFilter", glob).csv(path))
+    return df.select("*", F.col("_metadata.file_path").alias("file_path"))
+
+
+def with_load_time(df: DataFrame, name: str = "load_date_time", at=None) -> DataFrame:
+    """Stamp rows with the run's time (fixed once per micro-batch) or a given instant."""
+    return df.withColumn(name, F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
+
+
+def materialize(df: DataFrame, path: str) -> str:
+    """Write a view's current result as a new complete snapshot folder under ``path``.
+
+    Readers take the newest snapshot marked complete, so a failed write never replaces a
+    good result (a Parquet overwrite in place is not atomic)."""
+    import time as _time
+
+    target = f"{path.rstrip('/')}/snapshot={int(_time.time() * 1000)}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_materialized(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot written by ``materialize``."""
+    snaps = sorted(int(d[9:]) for d in list_dirs(spark, path)
+                   if d.startswith("snapshot=") and path_exists(spark, f"{path}/{d}/_SUCCESS"))
+    if not snaps:
+        raise FileNotFoundError(f"nothing materialized under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/snapshot={snaps[-1]}")

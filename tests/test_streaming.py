@@ -149,3 +149,27 @@ def test_fan_out_children_keep_own_progress(spark):
     await_all(fan_out(raw, targets))
     counts = {n: spark.read.parquet(p).count() for n, (p, _) in targets.items()}
     assert counts == {"race_results_unnested": 9, "race_drivers": 9, "race_teams": 9, "race_circuits": 4}
+
+
+def test_direct_json_and_strict_csv_readers(spark):
+    from pitwall.operators import lookup
+    from pitwall.streaming.sinks import read_csv_stream, read_json_stream
+
+    work = tempfile.mkdtemp(prefix="pitwall-readers-")
+    landing, csvs = os.path.join(work, "landing"), os.path.join(work, "csv")
+    os.makedirs(landing)
+    os.makedirs(csvs)
+    p1 = golden_payloads()[0]
+    _land(landing, "2024_1_1.json", _body(p1) + "\nnot json\n")
+    df = read_json_stream(spark, landing, schemas.PAYLOAD, streaming=False)
+    assert df.count() == 2 and df.where("races IS NULL").count() == 1
+    assert df.select("file_path").first()[0].endswith("2024_1_1.json")
+    assert flatten.race_results(df.withColumn("load_date_time", F.current_timestamp())).count() == 3
+
+    schema = "circuit_Id string, track_type string"
+    _land(csvs, "a.csv", "circuit_Id,track_type\nalpha,street\n")
+    assert read_csv_stream(spark, csvs, schema, streaming=False).count() == 1
+    _land(csvs, "b.csv", "track_type,circuit_Id\nstreet,beta\n")
+    with pytest.raises(Exception):
+        read_csv_stream(spark, csvs, schema, streaming=False).collect()
+    assert lookup.EXPECTED_HEADER == "circuit_Id,track_type"
