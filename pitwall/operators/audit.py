@@ -199,14 +199,28 @@ def unfetched_requests(valid_requests: DataFrame, raw: DataFrame) -> DataFrame:
         "request_id", "season", "round", "requested_at")
 
 
+def distinct_row_count(df: DataFrame) -> Column:
+    """Exact number of distinct rows of ``df``, as a scalar-subquery column.
+
+    Rows are grouped by a 96-bit digest (two independent hashes), so the shuffle carries
+    fixed-size keys rather than whole rows. Only rows whose digest repeats are compared in
+    full, which keeps the count exact if two different rows ever share a digest."""
+    whole = F.struct(*[F.col(c) for c in df.columns])
+    keyed = df.select(F.xxhash64(whole).alias("h1"), F.hash(whole).alias("h2"), whole.alias("row"))
+    per_digest = keyed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_digest.where(F.col("n") > 1).select("h1", "h2")
+    extra = (keyed.join(repeated, ["h1", "h2"], "left_semi")
+             .groupBy("h1", "h2").agg(F.count_distinct(F.to_json("row")).alias("v"))
+             .agg(F.coalesce(F.sum(F.col("v") - 1), F.lit(0))))
+    digests = per_digest.agg(F.count(F.lit(1)))
+    return (digests.scalar() + extra.scalar()).cast("long")
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and distinct rows of each table, as a union of one-row aggregates."""
-    parts = []
-    for name, df in tables.items():
-        row_hash = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"),
-                            F.count_distinct(row_hash).alias("distinct_rows"))
-                     .select(F.lit(name).alias("table_name"), "row_count", "distinct_rows"))
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", distinct_row_count(df).alias("distinct_rows"))
+        for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

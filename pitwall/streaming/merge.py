@@ -1,12 +1,18 @@
 """Merge micro-batches into a stored table keyed by business key (upsert).
 
-Without a transactional table format, the stored table is a series of complete
-snapshots ``snapshot=N`` (N = micro-batch id). Batch N reads the newest snapshot
-older than N, replaces only the keys the batch touches (latest row wins under
-the table's total order) and writes snapshot N. Replaying batch N therefore
-recomputes the same snapshot from the same base: replays change nothing, and a
-half-written snapshot is simply overwritten. Readers use the newest snapshot
-that Spark marked complete with ``_SUCCESS``.
+The stored table is Parquet partitioned by ``bucket = pmod(xxhash64(keys), buckets)``.
+Each micro-batch:
+
+1. reduces its own rows to the winner per key;
+2. reads only the buckets it touches (partition pruning) and keeps, per key, the winner
+   of stored and incoming rows under the table's total order;
+3. writes that result to a batch-specific staging folder, then replaces just those
+   buckets with a dynamic partition overwrite.
+
+Per-batch cost follows the buckets a batch touches, not the table size. The merge is
+idempotent (the winner of a set of rows does not change when rows repeat), so a batch
+replayed after a failure at any step, including between staging and overwrite,
+produces the same table.
 """
 
 from __future__ import annotations
@@ -14,57 +20,66 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitwall.operators.latest import latest_by_key
-from pitwall.streaming.sinks import foreach_batch_stream, list_dirs, path_exists
+from pitwall.streaming.sinks import foreach_batch_stream, path_exists
 
-PREFIX = "snapshot="
+BUCKET = "bucket"
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    ids = []
-    for name in list_dirs(spark, path):
-        if name.startswith(PREFIX) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            ids.append(int(name[len(PREFIX):]))
-    return sorted(ids)
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest complete snapshot of a merged table (empty when none exists)."""
-    ids = _snapshots(spark, path)
-    if not ids:
+    """The stored table's current rows (empty when nothing was merged yet)."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/{PREFIX}{ids[-1]}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
-                order_by: Sequence[str], schema: StructType) -> None:
-    """Upsert one batch into the stored table as snapshot ``batch_id``."""
-    base_ids = [i for i in _snapshots(spark, path) if i < batch_id]
+                order_by: Sequence[str], schema: StructType, buckets: int = 64,
+                staging: str | None = None) -> None:
+    """Upsert one batch into the bucketed table at ``path``."""
     cols = [f.name for f in schema.fields]
-    incoming = latest_by_key(batch.select(*cols), keys, order_by, [c for c in cols if c not in (*keys, *order_by)])
-    if base_ids:
-        current = spark.read.schema(schema).parquet(f"{path}/{PREFIX}{base_ids[-1]}")
-        # Only keys present in the batch can change; NULL keys match each other here, as in GROUP BY.
-        cond = [current[k].eqNullSafe(incoming[k]) for k in keys]
-        untouched = current.join(incoming.select(*keys), cond, "left_anti")
-        touched = current.join(incoming.select(*keys), cond, "left_semi")
-        contenders = touched.unionByName(incoming)
-        winners = latest_by_key(contenders, keys, order_by, [c for c in cols if c not in (*keys, *order_by)])
-        merged = untouched.unionByName(winners)
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(f"{path}/{PREFIX}{batch_id}")
+    tie = [c for c in cols if c not in (*keys, *order_by)]
+    incoming = latest_by_key(batch.select(*cols), keys, order_by, tie).withColumn(BUCKET, bucket_of(keys, buckets))
+    incoming = incoming.persist()
+    try:
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        if path_exists(spark, path):
+            current = (spark.read.schema(schema).parquet(path)
+                       .where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET))
+            merged = latest_by_key(current.unionByName(incoming), keys, order_by, tie)
+        else:
+            merged = incoming
+        stage = f"{staging or path.rstrip('/') + '_staging'}/batch_id={batch_id}"
+        merged.write.mode("overwrite").parquet(stage)
+        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+        _remove(spark, stage)  # made by this call; a replay re-creates it
+    finally:
+        incoming.unpersist()
 
 
 def merge_stream(spark: SparkSession, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str,
                  checkpoint: str, keys: Sequence[str], order_by: Sequence[str], schema: StructType,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Continuously upsert ``transform(batch)`` rows into the stored table at ``path``."""
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, transform(batch), batch_id, path, keys, order_by, schema)
+        merge_batch(spark, transform(batch), batch_id, path, keys, order_by, schema, buckets=buckets)
 
     return foreach_batch_stream(stream, checkpoint, handler, available_now=available_now)
