@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitwall import schemas
 from pitwall.operators import curated, flatten, lookup, summaries
@@ -36,12 +35,6 @@ DATASETS = [*STREAMING_TABLES, *VIEWS]
 # Refreshing a streaming table also refreshes the streaming tables fed from it.
 STREAM_CHILDREN = {"raw_race": list(CHILDREN)}
 
-RUN_SUMMARY = StructType([
-    StructField("dataset", StringType(), False),
-    StructField("generation", LongType(), False),
-    StructField("rows", LongType(), False),
-])
-
 
 class Warehouse:
     """Paths of the pipeline's datasets under one root folder."""
@@ -134,12 +127,17 @@ def run_incremental(spark: SparkSession, warehouse: str, landing: Callable[[], D
 
 
 def dataset_counts(wh: Warehouse) -> DataFrame:
-    """Row count of every dataset's current state, one small job per dataset."""
-    rows = []
+    """Row count and generation of every dataset's current state, as one lazy plan
+    (a union of per-dataset aggregates that Spark runs when the result is used)."""
+    parts = []
     for name in DATASETS:
         df = wh.read_view(name) if name in VIEWS else wh.read_stream_table(name)
-        rows.append((name, wh.generation(name), df.count()))
-    return wh.spark.createDataFrame(rows, RUN_SUMMARY)
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("dataset"), F.lit(wh.generation(name)).cast("long").alias("generation"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def full_refresh(spark: SparkSession, warehouse: str, landing: Callable[[], DataFrame],
