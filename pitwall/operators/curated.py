@@ -32,9 +32,12 @@ DIM_ORDER = ["race_date", "load_date_time", "file_modification_time", "file_path
 FACT_ORDER = ["load_date_time", "file_modification_time", "file_path", "result_index"]
 
 
-def _value_tie_break(df: DataFrame, used: list[str]) -> list[str]:
-    """Remaining columns, used only when repeated rows differ in content."""
-    return [c for c in df.columns if c not in used]
+def _value_tie_break(df: DataFrame, used: list[str]) -> list:
+    """A 64-bit hash of the remaining columns. It only decides between rows that tie on
+    every lineage column yet differ in content, and keeps that choice the same on every
+    run at the cost of one extra sort key (not one per column)."""
+    rest = [F.col(c) for c in df.columns if c not in used]
+    return [F.xxhash64(*rest)] if rest else []
 
 
 def dim_drivers(drivers: DataFrame) -> DataFrame:

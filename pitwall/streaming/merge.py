@@ -52,7 +52,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
                 staging: str | None = None) -> None:
     """Upsert one batch into the bucketed table at ``path``."""
     cols = [f.name for f in schema.fields]
-    tie = [c for c in cols if c not in (*keys, *order_by)]
+    rest = [F.col(c) for c in cols if c not in (*keys, *order_by)]
+    tie = [F.xxhash64(*rest)] if rest else []
     incoming = latest_by_key(batch.select(*cols), keys, order_by, tie).withColumn(BUCKET, bucket_of(keys, buckets))
     incoming = incoming.persist()
     try:
