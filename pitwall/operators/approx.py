@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pitwall.operators.summaries import with_pos
 
 LG_NOM_ENTRIES = 14
-MEDIAN_ACCURACY = 10_000
+# Rank error is at most n / accuracy, well inside a 1% tolerance.
+MEDIAN_ACCURACY = 1_000
 
 
 def approx_distinct(c: Column | str, lg_nom_entries: int = LG_NOM_ENTRIES) -> Column:

@@ -74,25 +74,40 @@ def batch_load_ties(raw: DataFrame) -> DataFrame:
 
 
 def reload_corrections(results: DataFrame) -> DataFrame:
-    """Per (race, driver): loads, position or points changes between consecutive loads."""
+    """Per (race, driver): loads, and how often position or points changed between
+    consecutive loads (NULL equals NULL only), with the first and last position.
+
+    Built without a window over a key's whole history: loads are first reduced to one
+    row per (race, driver, file, load time) by aggregation; changes are then counted
+    inside chunks (race, driver, load hour), contiguous stretches of the load order;
+    finally each chunk's first value is compared with the previous chunk's last one
+    over the much smaller chunk summaries."""
     keyed = results.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
-    one = Window.partitionBy("race_id", "driver_id", "file_path", "load_date_time").orderBy(
-        F.col("result_index").desc())
-    per_load = keyed.withColumn("_rn", F.row_number().over(one)).where(F.col("_rn") == 1)
-    w = Window.partitionBy("race_id", "driver_id").orderBy("load_date_time", "file_modification_time",
-                                                          "file_path")
-    pos, pts = F.col("driver_race_final_position"), F.col("driver_race_points")
-    seq = per_load.select(
-        "race_id", "driver_id", pos.alias("pos"), pts.alias("pts"),
-        F.lag(pos).over(w).alias("ppos"), F.lag(pts).over(w).alias("ppts"),
-        F.row_number().over(w).alias("seq"))
-    changed = (F.col("seq") > 1) & (~F.col("pos").eqNullSafe(F.col("ppos")) | ~F.col("pts").eqNullSafe(F.col("ppts")))
-    agg = seq.groupBy("race_id", "driver_id").agg(
+    value = F.struct(F.col("driver_race_final_position").alias("pos"), F.col("driver_race_points").alias("pts"))
+    per_load = (keyed.groupBy("race_id", "driver_id", "file_path", "load_date_time")
+                .agg(F.max_by(F.struct(value.alias("v"), F.col("file_modification_time").alias("fmt")),
+                              F.col("result_index")).alias("x"))
+                .select("race_id", "driver_id", "file_path", "load_date_time", "x.v", "x.fmt",
+                        F.date_trunc("hour", "load_date_time").alias("hour")))
+    order = F.struct("load_date_time", "fmt", "file_path")
+    in_chunk = Window.partitionBy("race_id", "driver_id", "hour").orderBy("load_date_time", "fmt", "file_path")
+    marked = per_load.withColumn("prev", F.lag("v").over(in_chunk))
+    chunks = marked.groupBy("race_id", "driver_id", "hour").agg(
         F.count(F.lit(1)).alias("loads"),
-        F.count_if(changed).alias("changes"),
-        F.min_by("pos", "seq").alias("first_position"),
-        F.max_by("pos", "seq").alias("last_position"))
-    return agg.where(F.col("loads") >= 2)
+        F.count_if(F.col("prev").isNotNull() & ~F.col("prev").eqNullSafe(F.col("v"))).alias("changes"),
+        F.min_by("v", order).alias("first_v"),
+        F.max_by("v", order).alias("last_v"))
+    across = Window.partitionBy("race_id", "driver_id").orderBy("hour")
+    stitched = chunks.withColumn("prev_last", F.lag("last_v").over(across))
+    boundary = F.col("prev_last").isNotNull() & ~F.col("prev_last").eqNullSafe(F.col("first_v"))
+    agg = stitched.groupBy("race_id", "driver_id").agg(
+        F.sum("loads").alias("loads"),
+        (F.sum("changes") + F.count_if(boundary)).alias("changes"),
+        F.min_by(F.col("first_v.pos"), F.col("hour")).alias("first_position"),
+        F.max_by(F.col("last_v.pos"), F.col("hour")).alias("last_position"))
+    return agg.where(F.col("loads") >= 2).select(
+        "race_id", "driver_id", F.col("loads").cast("long"), F.col("changes").cast("long"),
+        "first_position", "last_position")
 
 
 def loads_per_race(raw: DataFrame) -> DataFrame:

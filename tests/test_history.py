@@ -36,3 +36,16 @@ def test_unchanged_across_chunks_is_one_version(spark):
     rows = [_load(i, f"r{i}", f"2024-03-{i + 1:02d}", 9, hour_offset=i) for i in range(1, 6)]
     got = curated.driver_attribute_history(flatten.race_drivers(raw_df(spark, rows))).collect()
     assert [(r.version, r.number, r.valid_from, r.is_current) for r in got] == [(1, 9, dt.date(2024, 3, 2), True)]
+
+
+def test_reload_corrections_across_hour_chunks(spark):
+    from pitwall.operators import audit
+
+    base = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    loads = [(0, "1", 25.0), (30, "1", 25.0), (70, "2", 18.0), (140, "2", 18.0), (160, "2", 19.0)]
+    rows = [payload(i, 2024, "r1", "2024-03-02", "alpha", "1:00",
+                    [result("ana", "Ana", "red", pos, pts), result("ben", "Ben", "red", "3", 15.0)],
+                    load_time=base + dt.timedelta(minutes=m)) for i, (m, pos, pts) in enumerate(loads)]
+    got = {r.driver_id: (r.loads, r.changes, r.first_position, r.last_position)
+           for r in audit.reload_corrections(flatten.race_results(raw_df(spark, rows))).collect()}
+    assert got == {"ana": (5, 2, "1", "2"), "ben": (5, 0, "3", "3")}
