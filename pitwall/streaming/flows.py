@@ -38,9 +38,17 @@ CHILDREN: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def ingest_landing(landed: DataFrame, raw_path: str, checkpoint: str, base_url: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Append raw payload rows parsed from newly landed files."""
-    return append_stream(parse_landed_files(landed, base_url), raw_path, checkpoint,
+                   available_now: bool = True, parse_parallelism: int | None = None) -> StreamingQuery:
+    """Append raw payload rows parsed from newly landed files.
+
+    A file source packs many small landed files into few partitions (up to
+    ``spark.sql.files.maxPartitionBytes`` each), while JSON parsing is CPU-bound. The new
+    file records of each batch are therefore spread over ``parse_parallelism`` tasks
+    (default: the cluster's default parallelism) before parsing; only the batch's new
+    bodies move, never the history. Pass 1 to keep the source partitioning."""
+    n = parse_parallelism or landed.sparkSession.sparkContext.defaultParallelism
+    spread = landed.repartition(n) if n > 1 else landed
+    return append_stream(parse_landed_files(spread, base_url), raw_path, checkpoint,
                          schema=schemas.RAW_RACE, available_now=available_now, query_name=None)
 
 

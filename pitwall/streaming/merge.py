@@ -60,17 +60,22 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
+        stage = None
         if path_exists(spark, path):
             current = (spark.read.schema(schema).parquet(path)
                        .where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET))
             merged = latest_by_key(current.unionByName(incoming), keys, order_by, tie)
+            # The merge reads the buckets it replaces, so it is staged before the overwrite.
+            stage = f"{staging or path.rstrip('/') + '_staging'}/batch_id={batch_id}"
+            merged.write.mode("overwrite").parquet(stage)
+            merged = spark.read.parquet(stage)
         else:
             merged = incoming
-        stage = f"{staging or path.rstrip('/') + '_staging'}/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
-        (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One writer task per bucket: one file per bucket instead of one per task and bucket.
+        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(path))
-        _remove(spark, stage)  # made by this call; a replay re-creates it
+        if stage:
+            _remove(spark, stage)  # made by this call; a replay re-creates it
     finally:
         incoming.unpersist()
 
