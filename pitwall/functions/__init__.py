@@ -3,6 +3,7 @@
 from pitwall.functions.parsing import (
     birthday_format,
     int_or_null,
+    is_decimal_text,
     is_blank,
     is_int_text,
     parse_birthday,
@@ -13,6 +14,7 @@ from pitwall.functions.parsing import (
 __all__ = [
     "birthday_format",
     "int_or_null",
+    "is_decimal_text",
     "is_blank",
     "is_int_text",
     "parse_birthday",

@@ -28,6 +28,11 @@ def is_int_text(c: Column | str) -> Column:
     return c.rlike(INT_TEXT_PATTERN) & c.try_cast("int").isNotNull()
 
 
+def is_decimal_text(c: Column | str) -> Column:
+    """True when the text is a decimal integer string of any magnitude."""
+    return _col(c).rlike(INT_TEXT_PATTERN)
+
+
 def int_or_null(c: Column | str) -> Column:
     """The text as an int when it is a decimal integer in int range, else NULL."""
     c = _col(c)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions import birthday_format, int_or_null, is_int_text, parse_birthday, strict_date
+from pitwall.functions import birthday_format, int_or_null, is_decimal_text, is_int_text, parse_birthday, strict_date
 
 LINEAGE = ("load_date_time", "file_path", "file_modification_time")
 
@@ -208,7 +208,7 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     def per_result(r: Column, i: Column) -> Column:
         pos, num, cc, dc = (r.getField(f) for f in ("position", "number", "cc", "dc"))
         return F.array(
-            _failure(i, "position", pos, pos.isNotNull() & ~is_int_text(pos)),
+            _failure(i, "position", pos, pos.isNotNull() & ~is_decimal_text(pos)),
             _failure(i, "number", num, _long_out_of_int(num)),
             _failure(i, "constructorsChampionships", cc, _long_out_of_int(cc)),
             _failure(i, "driversChampionships", dc, _long_out_of_int(dc)),

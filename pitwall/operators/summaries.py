@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import int_or_null, is_int_text
+from pitwall.functions import int_or_null, is_decimal_text
 from pitwall.operators.latest import top_k
 
 
@@ -184,7 +184,7 @@ def mid_season_team_moves(fact: DataFrame) -> DataFrame:
 def non_numeric_positions(fact: DataFrame) -> DataFrame:
     """Position texts that are not integers (status codes, empty), with result and race counts."""
     pos = F.col("driver_race_final_position")
-    odd = fact.where(pos.isNotNull() & ~is_int_text(pos))
+    odd = fact.where(pos.isNotNull() & ~is_decimal_text(pos))
     return odd.groupBy(pos.alias("position_text")).agg(
         F.count(F.lit(1)).alias("results"), F.count_distinct("race_id").alias("races"))
 

@@ -16,8 +16,7 @@ bad AS (
   WHERE races.circuit[1].corners NOT BETWEEN -2147483648 AND 2147483647
   UNION ALL
   SELECT file_path, load_date_time, result_index, 'position', e.position FROM res
-  WHERE e.position IS NOT NULL
-    AND NOT (regexp_matches(e.position, '^[+-]?[0-9]+$') AND TRY_CAST(e.position AS INTEGER) IS NOT NULL)
+  WHERE e.position IS NOT NULL AND NOT regexp_matches(e.position, '^[+-]?[0-9]+$')
   UNION ALL
   SELECT file_path, load_date_time, result_index, 'number', CAST(e.driver.number AS VARCHAR) FROM res
   WHERE e.driver.number NOT BETWEEN -2147483648 AND 2147483647

@@ -143,3 +143,14 @@ def test_latest_by_key_is_order_independent(spark):
     two = latest_by_key(df.orderBy(F.rand(seed=3)).repartition(5), ["k"], ["o"], ["v"]).collect()
     assert sorted(one, key=str) == sorted(two, key=str)
     assert {r.k: (r.o, r.v) for r in one} == {"a": (6, 48), "b": (6, 48), None: (6, 48)}
+
+
+def test_huge_integer_position_is_numeric_text_but_no_position(spark):
+    raw = raw_df(spark, [payload(1, 2024, "r1", "2024-03-02", "alpha", "1:30", [
+        result("ana", "Ana", "red", "99999999999", 1.0), result("ben", "Ben", "red", "DNF", 0.0)])])
+    fact = curated.fact_results(flatten.race_results(raw))
+    assert [r.position_text for r in summaries.non_numeric_positions(fact).collect()] == ["DNF"]
+    assert {r.driver_race_final_position: r.pos for r in summaries.with_pos(fact).collect()} == {
+        "99999999999": None, "DNF": None}
+    failures = {(r.field, r.value) for r in flatten.cast_failures(raw).collect()}
+    assert failures == {("position", "DNF")}
