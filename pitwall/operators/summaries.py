@@ -209,3 +209,35 @@ def circuits_without_track_type(circuits: DataFrame, track_types: DataFrame) ->
     missing = circuits.where(F.col("circuit_id").isNotNull() & F.col("track_type").isNull())
     return missing.join(known, "circuit_id", "left").select(
         "circuit_id", "name", F.coalesce("known", F.lit(False)).alias("in_lookup"))
+
+
+def constructor_standings(fact: DataFrame, teams: DataFrame) -> DataFrame:
+    """Constructors' championship per season: team points (NULL as 0), wins and standing.
+
+    Standing is competition ranking on (points, wins), as for drivers; the window holds
+    one row per team of a season."""
+    per_team = (with_pos(fact)
+                .where(F.col("season_year").isNotNull() & F.col("team_id").isNotNull())
+                .groupBy("season_year", "team_id")
+                .agg(F.sum(F.coalesce(F.col("driver_race_points").cast("double"), F.lit(0.0))).alias("total_points"),
+                     F.count_if(F.col("pos") == 1).alias("wins")))
+    named = per_team.join(_names(teams, "team_id", "team_name"), "team_id", "inner")
+    w = Window.partitionBy("season_year").orderBy(F.col("total_points").desc(), F.col("wins").desc())
+    return named.select("season_year", "team_id", "team_name", "total_points", "wins",
+                        F.rank().over(w).cast("int").alias("standing"))
+
+
+def driver_points_progression(fact: DataFrame) -> DataFrame:
+    """Each driver's points race by race through a season, with the running total.
+
+    The running window is per (season, driver), so it holds one season's races of one
+    driver."""
+    rows = fact.where(F.col("season_year").isNotNull() & F.col("driver_id").isNotNull()
+                      & F.col("race_id").isNotNull() & F.col("race_date").isNotNull())
+    w = (Window.partitionBy("season_year", "driver_id").orderBy("race_date", "race_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pts = F.coalesce(F.col("driver_race_points").cast("double"), F.lit(0.0))
+    return rows.select(
+        "season_year", "driver_id", "race_id", "race_date", pts.alias("points"),
+        F.sum(pts).over(w).alias("cumulative_points"),
+        F.count(F.lit(1)).over(w).cast("int").alias("races_so_far"))

@@ -71,34 +71,42 @@ def _dim_circuits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_header(spark: SparkSession, root: str) -> DataFrame:
+    """Race header fields of every history row, with typed round and date and the result count."""
     return flatten.race_header(_raw(spark, root))
 
 
 def flatten_race_results(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per result element, with race header, first circuit id and lineage."""
     return flatten.race_results(_raw(spark, root))
 
 
 def flatten_race_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """One driver row per result element, birthday parsed from either feed layout."""
     return flatten.race_drivers(_raw(spark, root))
 
 
 def flatten_race_teams(spark: SparkSession, root: str) -> DataFrame:
+    """One team row per result element, with the feed's field names normalised."""
     return flatten.race_teams(_raw(spark, root))
 
 
 def flatten_race_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """One circuit row per history row from the first circuit element."""
     return flatten.race_circuits(_raw(spark, root))
 
 
 def parse_birthday(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct birthday text with the date it denotes, the layout used and its count."""
     return flatten.birthday_texts(_raw(spark, root))
 
 
 def unparsed_birthdays(spark: SparkSession, root: str) -> DataFrame:
+    """(driver, birthday text) pairs whose text is not a date in an accepted layout."""
     return flatten.unparsed_birthdays(_raw(spark, root))
 
 
 def cast_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every payload value a strict typed load would reject, with its place."""
     return flatten.cast_failures(_raw(spark, root))
 
 
@@ -106,44 +114,54 @@ def cast_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Current driver attributes: the row of the most recent race (late old races never win)."""
     return _dim_drivers(spark, root)
 
 
 def dim_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Current team attributes: the row of the most recent race."""
     return _dim_teams(spark, root)
 
 
 def dim_circuits(spark: SparkSession, root: str) -> DataFrame:
+    """Current circuit attributes enriched with the current track type."""
     return _dim_circuits(spark, root)
 
 
 def fact_race_results(spark: SparkSession, root: str) -> DataFrame:
+    """One current result per (race, driver): the most recently loaded version."""
     return _fact(spark, root)
 
 
 def latest_track_type(spark: SparkSession, root: str) -> DataFrame:
+    """One current track type per circuit id from the accepted lookup files."""
     return _latest_track(spark, root)
 
 
 def latest_payload_per_race(spark: SparkSession, root: str) -> DataFrame:
+    """Each race's newest payload file and its number of loads."""
     return curated.latest_payload_per_race(_raw(spark, root))
 
 
 def current_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Each race's results exactly as its newest payload lists them."""
     return curated.current_classification(_raw(spark, root))
 
 
 def stale_fact_results(spark: SparkSession, root: str) -> DataFrame:
+    """Current results that a race's newest payload no longer lists."""
     raw = _raw(spark, root)
     latest = curated.latest_payload_per_race(raw)
     return curated.stale_fact_results(_fact(spark, root), curated.current_classification(raw, latest), latest)
 
 
 def driver_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    """Driver attribute versions with validity ranges over race dates (SCD type 2)."""
     return curated.driver_attribute_history(flatten.race_drivers(_raw(spark, root)))
 
 
 def track_type_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Track-type changes between consecutive lookup rows of a circuit."""
     return lookup.track_type_changes(lookup.track_type_rows(_lookup_files(spark, root)))
 
 
@@ -151,86 +169,115 @@ def track_type_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def driver_performance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, driver and team: races, wins, podiums, points, average and best position."""
     return summaries.driver_summary(_fact(spark, root), _dim_drivers(spark, root), _dim_teams(spark, root))
 
 
 def driver_performance_summary_compat(spark: SparkSession, root: str) -> DataFrame:
+    """The driver season summary with the best position as the text minimum."""
     return summaries.driver_summary(_fact(spark, root), _dim_drivers(spark, root), _dim_teams(spark, root),
                                     compat=True)
 
 
 def team_performance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per team over all seasons: races, wins, podiums, points, drivers used."""
     return summaries.team_summary(_fact(spark, root), _dim_teams(spark, root))
 
 
 def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The team summary split by season."""
     return summaries.team_season_summary(_fact(spark, root), _dim_teams(spark, root))
 
 
 def driver_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per driver over all seasons: seasons, races, wins, podiums, points, teams, best finish."""
     return summaries.driver_career_summary(_fact(spark, root), _dim_drivers(spark, root))
 
 
 def circuit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per circuit with results: track type, races held, first and last date, lap record."""
     return summaries.circuit_summary(_fact(spark, root), _dim_circuits(spark, root))
 
 
 def leaderboard_top_wins(spark: SparkSession, root: str) -> DataFrame:
+    """The ten driver seasons with the most wins."""
     return summaries.leaderboard(
         driver_performance_summary(spark, root), "wins", 10,
         ["season_year", "driver_id", "driver_name", "team_id", "team_name", "wins", "podiums", "total_points"])
 
 
 def leaderboard_top_points(spark: SparkSession, root: str) -> DataFrame:
+    """The ten driver seasons with the most points."""
     return summaries.leaderboard(
         driver_performance_summary(spark, root), "total_points", 10,
         ["season_year", "driver_id", "driver_name", "team_id", "team_name", "total_points", "wins"])
 
 
 def race_winners(spark: SparkSession, root: str) -> DataFrame:
+    """The winner of every race according to the current results."""
     return summaries.race_winners(_fact(spark, root))
 
 
 def season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers' championship table per season with competition ranking."""
     return summaries.season_standings(_fact(spark, root))
 
 
+def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Constructors' championship table per season: points, wins and standing."""
+    return summaries.constructor_standings(_fact(spark, root), _dim_teams(spark, root))
+
+
+def driver_points_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's points race by race through a season, with the running total."""
+    return summaries.driver_points_progression(_fact(spark, root))
+
+
 def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: races, rounds, circuits, first and last race date."""
     return summaries.season_calendar(_fact(spark, root))
 
 
 def points_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Team points against the sum of its drivers' season points."""
     return summaries.points_reconciliation(team_performance_summary(spark, root),
                                            driver_performance_summary(spark, root))
 
 
 def mid_season_team_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers with more than one team in a season, teams in order of first race."""
     return summaries.mid_season_team_moves(_fact(spark, root))
 
 
 def non_numeric_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Status codes and other non-numeric positions in the current results, with counts."""
     return summaries.non_numeric_positions(_fact(spark, root))
 
 
 def fastest_lap_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Lap-record holders resolved against the current driver and team dimensions."""
     return summaries.fastest_lap_holders(_dim_circuits(spark, root), _dim_drivers(spark, root),
                                          _dim_teams(spark, root))
 
 
 def circuits_without_track_type(spark: SparkSession, root: str) -> DataFrame:
+    """Current circuits without a track type, and whether the lookup knows them."""
     return summaries.circuits_without_track_type(_dim_circuits(spark, root), _latest_track(spark, root))
 
 
 def approx_team_drivers_used(spark: SparkSession, root: str) -> DataFrame:
+    """Team race and driver counts estimated with mergeable sketches."""
     return approx.approx_team_drivers_used(_fact(spark, root), _dim_teams(spark, root))
 
 
 def approx_median_finish_position(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median finishing position per season, driver and team."""
     return approx.approx_median_finish_position(_fact(spark, root), _dim_drivers(spark, root),
                                                 _dim_teams(spark, root))
 
 
 def approx_circuit_races_held(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct races and drivers per circuit."""
     return approx.approx_circuit_races_held(_fact(spark, root))
 
 
@@ -238,34 +285,42 @@ def approx_circuit_races_held(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files whose body equals another file's body byte for byte."""
     return audit.duplicate_landings(read_table(spark, root, "landing_files"))
 
 
 def repeated_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    """History rows stored more than once, and whether the copies are identical."""
     return audit.repeated_history_rows(_raw(spark, root))
 
 
 def batch_load_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Races whose newest load time is shared by two or more files."""
     return audit.batch_load_ties(_raw(spark, root))
 
 
 def reload_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Per (race, driver): loads and how often a reload changed position or points."""
     return audit.reload_corrections(flatten.race_results(_raw(spark, root)))
 
 
 def loads_per_race(spark: SparkSession, root: str) -> DataFrame:
+    """Polling profile per race: loads, first and last load, share of all loads."""
     return audit.loads_per_race(_raw(spark, root))
 
 
 def ingest_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Files, rows, unreadable rows and result elements loaded per UTC day."""
     return audit.ingest_volume_by_day(_raw(spark, root))
 
 
 def late_loaded_races(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads whose race is older than a race loaded before them."""
     return audit.late_loaded_races(_raw(spark, root))
 
 
 def lineage_from_path(spark: SparkSession, root: str) -> DataFrame:
+    """Requested season, round and URL from each landed file name, with disagreements flagged."""
     raw = _raw(spark, root)
     return audit.lineage_from_path(raw, base_url_of(raw))
 
@@ -283,11 +338,13 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unfetched_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Valid fetch requests with no payload of the requested season and round."""
     requests = read_table(spark, root, "fetch_requests").where(is_valid_request())
     return audit.unfetched_requests(requests, _raw(spark, root))
 
 
 def validate_fetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each fetch request's validity and the URL it would fetch."""
     raw = _raw(spark, root)
     requests = read_table(spark, root, "fetch_requests")
     valid = is_valid_request()
@@ -296,11 +353,13 @@ def validate_fetch_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct rows of each input table."""
     names = ["race_payloads", "landing_files", "track_type_files", "fetch_requests"]
     return audit.table_row_counts({n: read_table(spark, root, n) for n in names})
 
 
 def validate_payload_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each landed body is one JSON object on one line under a .json name."""
     return audit.body_checks(read_table(spark, root, "landing_files"))
 
 
@@ -308,22 +367,27 @@ def validate_payload_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_track_type_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup files with a wrong header or no data row."""
     return lookup.check_shape(_lookup_files(spark, root))
 
 
 def check_track_type_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Circuit ids on more than one lookup line, within or across files."""
     return lookup.check_unique(lookup.lookup_lines(_lookup_files(spark, root)))
 
 
 def check_track_type_not_blank(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup values that are missing, empty or white space."""
     return lookup.check_not_blank(lookup.lookup_lines(_lookup_files(spark, root)))
 
 
 def check_track_type_allowed(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup rows whose track type is not street, permanent or hybrid."""
     return lookup.check_allowed(lookup.lookup_lines(_lookup_files(spark, root)))
 
 
 def track_type_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One pass/fail row per lookup file over all four checks."""
     return lookup.quality_report(_lookup_files(spark, root))
 
 
