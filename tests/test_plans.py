@@ -31,10 +31,20 @@ def test_scans_read_only_needed_columns(spark):
     assert "source_url" not in read_schema and "races" in read_schema
 
 
+STREAMING_OR_WRITING = {"ingest_landing_files", "stream_landing_to_results", "ingest_track_type_files",
+                        "stream_fan_out", "upsert_fact_results", "upsert_dim_drivers", "run_incremental",
+                        "full_refresh", "quarantine_bad_payloads"}
+
+
 def test_batch_jobs_run_no_python(spark):
+    import inspect
+
     root = os.path.join(data_dir(), "sf0.001")
-    for name in ["driver_performance_summary", "team_performance_summary", "circuit_summary", "dim_circuits",
-                 "cast_failures", "track_type_quality_report", "late_loaded_races", "duplicate_landings"]:
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if not n.startswith("_") and list(inspect.signature(f).parameters) == ["spark", "root"]
+             and n not in STREAMING_OR_WRITING]
+    assert len(names) > 50
+    for name in names:
         plan = _plan(getattr(jobs, name)(spark, root))
         assert "Python" not in plan and "ArrowEval" not in plan, name
 
