@@ -26,7 +26,7 @@ from pitwall.streaming.flows import (
     ingest_lookup,
     read_lookup_rows,
 )
-from pitwall.streaming.sinks import list_dirs, materialize, path_exists, read_materialized
+from pitwall.streaming.sinks import list_dirs, materialize, read_materialized, read_stored
 
 STREAMING_TABLES = ["raw_race", "circuit_track_type", *CHILDREN]
 VIEWS = ["dim_drivers", "dim_teams", "dim_circuits", "fact_race_results", "driver_performance_summary",
@@ -72,10 +72,10 @@ class Warehouse:
         path = self.table(name)
         if name == "circuit_track_type":
             return read_lookup_rows(self.spark, path)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schemas.RAW_RACE) if name == "raw_race" else \
-                CHILDREN[name](self.spark.createDataFrame([], schemas.RAW_RACE))
-        return self.spark.read.parquet(path)
+        empty_raw = self.spark.createDataFrame([], schemas.RAW_RACE)
+        schema = schemas.RAW_RACE if name == "raw_race" else CHILDREN[name](empty_raw).schema
+        # An explicit schema lets a table that has received no rows yet read as empty.
+        return read_stored(self.spark, path, schema)
 
 
 def run_incremental(spark: SparkSession, warehouse: str, landing: Callable[[], DataFrame],

@@ -21,11 +21,17 @@ from pitwall.schemas import LANDED_FILE
 
 
 def read_file_records(spark: SparkSession, path: str, glob: str = "*", streaming: bool = True,
-                      body_col: str = "body", max_files_per_trigger: int | None = None) -> DataFrame:
+                      body_col: str = "body", max_files_per_trigger: int | None = None,
+                      create_missing: bool = True) -> DataFrame:
     """Files of a folder as records ``(file_path, modification_time, <body_col>)``.
 
     Each file is read whole, so multi-line files and arrays keep their structure
-    until the parser decides what they hold."""
+    until the parser decides what they hold. A missing folder is created first
+    (``create_missing``), so a first run before any file has landed is valid."""
+    if create_missing and not path_exists(spark, path):
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:

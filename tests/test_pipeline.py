@@ -51,3 +51,15 @@ def test_incremental_runs_and_full_refresh(spark):
     assert {r.dataset: r.rows for r in refreshed} == second  # rebuilt from retained files, same result
     gens = {r.dataset: r.generation for r in refreshed}
     assert gens["raw_race"] == 1 and gens["race_results_unnested"] == 1 and gens["circuit_track_type"] == 0
+
+
+def test_first_run_before_any_file_landed(spark):
+    work = tempfile.mkdtemp(prefix="pitwall-empty-")
+    landing, lookup_dir = os.path.join(work, "landing"), os.path.join(work, "lookup")
+    counts = pipeline.run_incremental(
+        spark, os.path.join(work, "warehouse"),
+        landing=lambda: read_file_records(spark, landing, glob="*.json"),
+        lookup_files=lambda: read_file_records(spark, lookup_dir, glob="*.csv", body_col="content"),
+        base_url="https://api.example.test").collect()
+    assert len(counts) == 13 and all(r.rows == 0 for r in counts)
+    assert os.path.isdir(landing) and os.path.isdir(lookup_dir)
