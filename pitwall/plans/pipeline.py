@@ -115,17 +115,29 @@ def run_incremental(spark: SparkSession, warehouse: str, landing: Callable[[], D
         "dim_circuits": curated.dim_circuits(wh.read_stream_table("race_circuits"), track),
         "fact_race_results": curated.fact_results(results),
     }
-    for name, df in views.items():
-        wh.materialize(name, df)
+    materialize_concurrently(wh, views)
     fact = wh.read_view("fact_race_results")
     d, t, c = wh.read_view("dim_drivers"), wh.read_view("dim_teams"), wh.read_view("dim_circuits")
     now = F.current_timestamp()
-    wh.materialize("driver_performance_summary", summaries.driver_summary(fact, d, t, now))
-    wh.materialize("team_performance_summary", summaries.team_summary(fact, t, now))
-    wh.materialize("circuit_summary", summaries.circuit_summary(fact, c, now))
+    materialize_concurrently(wh, {
+        "driver_performance_summary": summaries.driver_summary(fact, d, t, now),
+        "team_performance_summary": summaries.team_summary(fact, t, now),
+        "circuit_summary": summaries.circuit_summary(fact, c, now),
+    })
     return dataset_counts(wh)
 
 
+def materialize_concurrently(wh: Warehouse, views: dict[str, DataFrame]) -> None:
+    """Write independent views at the same time: each is its own Spark job, submitted from
+    its own thread, so the scheduler overlaps their stages on the cluster."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(views))) as pool:
+        futures = [pool.submit(wh.materialize, name, df) for name, df in views.items()]
+        for f in futures:
+            f.result()
+
+
 def dataset_counts(wh: Warehouse) -> DataFrame:
     """Row count and generation of every dataset's current state, as one lazy plan
     (a union of per-dataset aggregates that Spark runs when the result is used)."""
