@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import strict_date, utc_day
+from pitwall.functions import is_json_object, is_json_value, strict_date, utc_day
 from pitwall.operators.latest import latest_by_key
 from pitwall.schemas import PAYLOAD_FIELDS
 
@@ -245,8 +245,8 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def body_checks(landing: DataFrame) -> DataFrame:
     """Whether each landed body is one JSON object on one line under a .json name, and why not."""
     body = F.col("body")
-    parses = F.try_parse_json(body).isNotNull() | body.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$")
-    is_object = parses & body.rlike(r"^[ \t\r\n]*\{")
+    parses = is_json_value(body)
+    is_object = is_json_object(body)
     lines = F.size(F.filter(F.split(body, r"\r\n|\r|\n", -1), lambda s: s.rlike(r"\S"))).cast("int")
     json_name = F.col("file_path").endswith(".json")
     reason = (F.when(~F.col("json_name"), F.lit("not_json_file"))

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from pitwall.functions import is_json_object
+
 FETCH_TIMEOUT_SECONDS = 30
 
 Transport = Callable[[str, float], tuple[int, str]]
@@ -137,7 +139,7 @@ def land_payloads(fetched: DataFrame, landing_path: str) -> DataFrame:
     """Write every fetched body that is a JSON object to a new file in the landing folder.
 
     Bodies that are not JSON objects are not landed and carry the reason."""
-    is_object = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{")
+    is_object = is_json_object("body")
     ok = fetched.where(F.col("body").isNotNull() & is_object)
     landed = ok.select("request_id", "season", "round", "body").mapInPandas(_land_partitions(landing_path), LANDED)
     rejected = fetched.where(~(F.col("body").isNotNull() & is_object)).select(

@@ -154,3 +154,27 @@ def test_huge_integer_position_is_numeric_text_but_no_position(spark):
         "99999999999": None, "DNF": None}
     failures = {(r.field, r.value) for r in flatten.cast_failures(raw).collect()}
     assert failures == {("position", "DNF")}
+
+
+def test_json_value_is_whole_text_and_strict(spark):
+    import json
+
+    from pitwall.functions import is_json_object, is_json_value
+
+    # Made-up bodies: trailing text, concatenated documents, non-standard literals and layouts.
+    texts = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}, {"b":2}', "null", " null ", "", " ", "[]", '{"a":1}',
+             '{\n "a": 1\n}\n', "{'a':1}", "NaN", '"a\tb"', '{"a":1,}', "[1,]", "01", "﻿{\"a\":1}",
+             '{"a":1} // c', '{"a":"\\u00e9"}', "true", '{"a":1}\n\n']
+
+    def strict(t):
+        def reject(x):
+            raise ValueError(x)
+        try:
+            return True, isinstance(json.loads(t, parse_constant=reject), dict)
+        except ValueError:
+            return False, False
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: (r.v, r.o) for r in df.select("t", is_json_value("t").alias("v"), is_json_object("t").alias("o"))
+           .collect()}
+    assert got == {t: strict(t) for t in texts}
