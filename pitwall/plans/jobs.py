@@ -17,7 +17,7 @@ from pitwall.operators import approx, audit, curated, flatten, lookup, summaries
 from pitwall.operators.ingest import parse_landed_files
 from pitwall.plans import pipeline
 from pitwall.session import run_dir
-from pitwall.sources.fetch import is_valid_request, validate_fetch_requests as _validate
+from pitwall.sources.fetch import is_valid_request
 from pitwall.sources.tables import read_table, stream_table
 from pitwall.streaming.flows import await_all, fan_out, ingest_landing, ingest_lookup, read_lookup_rows
 from pitwall.streaming.merge import merge_stream, read_merged

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.operators import curated, flatten, lookup, summaries
+from pitwall.operators import curated, lookup, summaries
 from pitwall.streaming.flows import (
     CHILDREN,
     await_all,
