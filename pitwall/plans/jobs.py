@@ -17,6 +17,7 @@ from pitwall.operators import approx, audit, curated, flatten, lookup, summaries
 from pitwall.operators.ingest import parse_landed_files
 from pitwall.plans import pipeline
 from pitwall.session import run_dir
+from pitwall.sources import fetch
 from pitwall.sources.fetch import is_valid_request
 from pitwall.sources.tables import read_table, stream_table
 from pitwall.streaming.flows import await_all, fan_out, ingest_landing, ingest_lookup, read_lookup_rows
@@ -345,11 +346,7 @@ def unfetched_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_fetch_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each fetch request's validity and the URL it would fetch."""
-    raw = _raw(spark, root)
-    requests = read_table(spark, root, "fetch_requests")
-    valid = is_valid_request()
-    url = F.concat(base_url_of(raw), F.lit("/"), F.col("season"), F.lit("/"), F.col("round"), F.lit("/race"))
-    return requests.select("request_id", valid.alias("valid"), F.when(valid, url).alias("url"))
+    return fetch.validate_fetch_requests(read_table(spark, root, "fetch_requests"), base_url_of(_raw(spark, root)))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:

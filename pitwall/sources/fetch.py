@@ -52,11 +52,13 @@ def is_valid_request() -> Column:
     return s.isNotNull() & (s != "") & r.isNotNull() & (r != "")
 
 
-def request_url(base_url: str) -> Column:
-    return F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("season"), F.lit("/"), F.col("round"), F.lit("/race"))
+def request_url(base_url: Column | str) -> Column:
+    """``{base}/{season}/{round}/race`` from the request's values exactly as given."""
+    base = F.lit(base_url.rstrip("/")) if isinstance(base_url, str) else base_url
+    return F.concat(base, F.lit("/"), F.col("season"), F.lit("/"), F.col("round"), F.lit("/race"))
 
 
-def validate_fetch_requests(requests: DataFrame, base_url: str) -> DataFrame:
+def validate_fetch_requests(requests: DataFrame, base_url: Column | str) -> DataFrame:
     """Every request with its validity and the URL to fetch (NULL when invalid)."""
     valid = is_valid_request()
     return requests.select("request_id", valid.alias("valid"), F.when(valid, request_url(base_url)).alias("url"))
