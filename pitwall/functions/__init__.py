@@ -9,6 +9,7 @@ from pitwall.functions.parsing import (
     is_blank,
     is_int_text,
     parse_birthday,
+    parse_date,
     strict_date,
     utc_day,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "is_json_object",
     "is_json_value",
     "parse_birthday",
+    "parse_date",
     "strict_date",
     "utc_day",
 ]

@@ -45,12 +45,21 @@ def strict_date(c: Column | str, pattern: str = ISO_DATE_PATTERN, fmt: str = "yy
     return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
 
 
+# The birthday layouts accepted, in the order they are tried: (shape, datetime pattern).
+BIRTHDAY_LAYOUTS = ((ISO_DATE_PATTERN, "yyyy-MM-dd"), (DAY_FIRST_DATE_PATTERN, "dd/MM/yyyy"))
+
+
+def parse_date(c: Column | str, layouts=BIRTHDAY_LAYOUTS) -> Column:
+    """Date from text tried against several layouts in order; NULL when none fits.
+
+    Each layout is (regular expression for the exact shape, Spark datetime pattern), so
+    a loose parser never accepts unpadded or two-digit-year text by accident."""
+    return F.coalesce(*[strict_date(c, shape, fmt) for shape, fmt in layouts])
+
+
 def parse_birthday(c: Column | str) -> Column:
     """Birthday text as a date: ISO first, then day-first; NULL when neither fits."""
-    return F.coalesce(
-        strict_date(c, ISO_DATE_PATTERN, "yyyy-MM-dd"),
-        strict_date(c, DAY_FIRST_DATE_PATTERN, "dd/MM/yyyy"),
-    )
+    return parse_date(c, BIRTHDAY_LAYOUTS)
 
 
 def birthday_format(c: Column | str) -> Column:

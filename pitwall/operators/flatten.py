@@ -51,6 +51,15 @@ def race_header(raw: DataFrame) -> DataFrame:
     )
 
 
+def unnest(df: DataFrame, array_col: str, alias: str, index: str | None = None) -> DataFrame:
+    """One row per element of ``array_col`` with the parent's columns; a NULL or empty
+    array gives no row. ``index`` names an optional 0-based element position column."""
+    parent = [F.col(c) for c in df.columns]
+    if index:
+        return df.select(*parent, F.posexplode(F.col(array_col)).alias(index, alias))
+    return df.select(*parent, F.explode(F.col(array_col)).alias(alias))
+
+
 def _unnest_results(raw: DataFrame, fields: dict[str, str], *extra: Column) -> DataFrame:
     """posexplode of races.results: a NULL or empty array yields no row.
 

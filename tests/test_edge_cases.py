@@ -178,3 +178,19 @@ def test_json_value_is_whole_text_and_strict(spark):
     got = {r.t: (r.v, r.o) for r in df.select("t", is_json_value("t").alias("v"), is_json_object("t").alias("o"))
            .collect()}
     assert got == {t: strict(t) for t in texts}
+
+
+def test_generic_unnest_lineage_and_layouts(spark):
+    from pitwall.functions import parse_date
+    from pitwall.operators.flatten import unnest
+    from pitwall.operators.ingest import with_lineage
+
+    df = spark.createDataFrame([(1, [10, 20]), (2, []), (3, None)], "id int, xs array<int>")
+    assert sorted((r.id, r.i, r.x) for r in unnest(df, "xs", "x", index="i").collect()) == [(1, 0, 10), (1, 1, 20)]
+    paths = spark.createDataFrame([("/l/2024_5_17000.json",), ("/l/notes.json",)], "file_path string")
+    got = {r.file_path: (r.season_requested, r.round_requested, r.source_url)
+           for r in with_lineage(paths, "http://api/").collect()}
+    assert got == {"/l/2024_5_17000.json": ("2024", "5", "http://api/2024/5/race"), "/l/notes.json": (None, None, None)}
+    d = spark.createDataFrame([("2024.03.02",), ("2024-03-02",)], "t string")
+    layouts = ((r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$", "yyyy.MM.dd"),)
+    assert [r.d for r in d.select(parse_date("t", layouts).alias("d")).collect()] == [dt.date(2024, 3, 2), None]
