@@ -84,15 +84,20 @@ def reload_corrections(results: DataFrame) -> DataFrame:
     over the much smaller chunk summaries."""
     keyed = results.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
     value = F.struct(F.col("driver_race_final_position").alias("pos"), F.col("driver_race_points").alias("pts"))
-    per_load = (keyed.groupBy("race_id", "driver_id", "file_path", "load_date_time")
-                .agg(F.max_by(F.struct(value.alias("v"), F.col("file_modification_time").alias("fmt")),
+    chunk = ["race_id", "driver_id", "hour"]
+    # One exchange on the chunk key serves the per-load reduction, the in-chunk window and
+    # the chunk summary below: each only needs rows of one chunk together.
+    rows = keyed.select("race_id", "driver_id", "file_path", "load_date_time", "result_index",
+                        "file_modification_time", value.alias("v"),
+                        F.date_trunc("hour", "load_date_time").alias("hour")).repartition(*chunk)
+    per_load = (rows.groupBy(*chunk, "file_path", "load_date_time")
+                .agg(F.max_by(F.struct("v", F.col("file_modification_time").alias("fmt")),
                               F.col("result_index")).alias("x"))
-                .select("race_id", "driver_id", "file_path", "load_date_time", "x.v", "x.fmt",
-                        F.date_trunc("hour", "load_date_time").alias("hour")))
+                .select(*chunk, "file_path", "load_date_time", "x.v", "x.fmt"))
     order = F.struct("load_date_time", "fmt", "file_path")
-    in_chunk = Window.partitionBy("race_id", "driver_id", "hour").orderBy("load_date_time", "fmt", "file_path")
+    in_chunk = Window.partitionBy(*chunk).orderBy("load_date_time", "fmt", "file_path")
     marked = per_load.withColumn("prev", F.lag("v").over(in_chunk))
-    chunks = marked.groupBy("race_id", "driver_id", "hour").agg(
+    chunks = marked.groupBy(*chunk).agg(
         F.count(F.lit(1)).alias("loads"),
         F.count_if(F.col("prev").isNotNull() & ~F.col("prev").eqNullSafe(F.col("v"))).alias("changes"),
         F.min_by("v", order).alias("first_v"),

@@ -159,7 +159,8 @@ def driver_attribute_history(drivers: DataFrame) -> DataFrame:
         "*", F.lag("a").over(in_chunk).alias("prev"), F.row_number().over(in_chunk).alias("pos"))
     candidates = marked.where((F.col("pos") == 1) | ~F.col("prev").eqNullSafe(F.col("a")))
     seq = F.struct(*order[1:])
-    summaries = (rows.groupBy(*chunk).agg(F.max_by("a", seq).alias("last_a"))
+    # Summaries come from the window's output, which is already partitioned by chunk.
+    summaries = (marked.groupBy(*chunk).agg(F.max_by("a", seq).alias("last_a"))
                  .withColumn("prev_last", F.lag("last_a").over(
                      Window.partitionBy("driver_id").orderBy("race_date", "load_hour")))
                  .select(*chunk, "prev_last"))
