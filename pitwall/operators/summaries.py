@@ -41,7 +41,7 @@ def driver_summary(fact: DataFrame, drivers: DataFrame, teams: DataFrame, refres
     """Per (season, driver, team): races, wins, podiums, points, average and best position.
 
     With ``compat`` the best position is the text minimum of the position strings, as
-    the original summary computed it (so finishes 2 and 10 give '10')."""
+    stored outputs computed it, for comparison with them (so finishes 2 and 10 give '10')."""
     best = (F.min("driver_race_final_position") if compat else F.min("pos").cast("int"))
     agg = (with_pos(fact)
            .where(F.col("driver_id").isNotNull() & F.col("team_id").isNotNull())

@@ -56,6 +56,7 @@ def test_landing_ingest_is_incremental(spark):
     first = run()
     assert first is None or first.count() == 0          # an empty folder is a valid start
     p1, p2 = golden_payloads()[:2]
+    # Made-up landed files, one with a deliberately unreadable line and one partial .tmp file.
     _land(landing, "2024_1_1000.json", _body(p1))
     _land(landing, "2024_2_2000.json", _body(p2) + "\n" + "not json at all\n\n")
     _land(landing, "2024_3_3000.json.tmp", _body(p1))
