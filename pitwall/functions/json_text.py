@@ -1,9 +1,11 @@
 """Strict JSON text checks as column expressions.
 
-``try_parse_json`` rejects what RFC 8259 forbids inside a value (single quotes, NaN,
-raw control characters, trailing commas) but stops after the first value, so
-``{"a":1} x`` would pass. Wrapping the text in brackets and requiring an array of
-exactly one element rejects anything after that first value.
+A text is one JSON value (RFC 8259) when ``[<text>,"<end marker>"]`` parses, under
+strict parser options, into exactly two elements of which the second is the end
+marker: anything after the first value (a second document, stray text) breaks the
+array, and the options reject single quotes, NaN and Infinity, leading zeros,
+comments and raw control characters. Duplicate object keys are allowed, as the
+RFC allows them.
 """
 
 from __future__ import annotations
@@ -11,6 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Marks the end of the wrapped text; a landed body never contains it.
+END_MARKER = "␟pitwall-end-of-text␟"
+
+STRICT_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedControlChars": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "mode": "PERMISSIVE",
+}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,9 +34,10 @@ def _col(c: Column | str) -> Column:
 
 def is_json_value(c: Column | str) -> Column:
     """True when the whole text is exactly one JSON value (surrounding white space allowed)."""
-    c = _col(c)
-    single = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(F.try_parse_json(c).isNotNull() & single, F.lit(False))
+    wrapped = F.concat(F.lit("["), _col(c), F.lit(f',"{END_MARKER}"]'))
+    parts = F.from_json(wrapped, "array<string>", STRICT_JSON_OPTIONS)
+    ok = parts.isNotNull() & (F.size(parts) == 2) & (F.get(parts, 1) == F.lit(END_MARKER))
+    return F.coalesce(ok, F.lit(False))
 
 
 def is_json_object(c: Column | str) -> Column:

@@ -164,7 +164,8 @@ def test_json_value_is_whole_text_and_strict(spark):
     # Made-up bodies: trailing text, concatenated documents, non-standard literals and layouts.
     texts = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1}, {"b":2}', "null", " null ", "", " ", "[]", '{"a":1}',
              '{\n "a": 1\n}\n', "{'a':1}", "NaN", '"a\tb"', '{"a":1,}', "[1,]", "01", "﻿{\"a\":1}",
-             '{"a":1} // c', '{"a":"\\u00e9"}', "true", '{"a":1}\n\n']
+             '{"a":1} // c', '{"a":"\\u00e9"}', "true", '{"a":1}\n\n', '{"a":1,"a":2}', "1] [2", "Infinity",
+             "1e400", '"\\ud800"', "[1,,2]"]
 
     def strict(t):
         def reject(x):
