@@ -4,9 +4,12 @@ Requests are a table, so a backfill of many races is one Spark job: requests
 are spread over ``concurrency`` tasks (the bound on parallel calls to the API)
 and each task fetches its share with ``mapInPandas``. Each call has a 30 second
 timeout and is not retried; a failure is recorded on its row instead of failing
-the job, so Spark's own task retry never repeats a request either.
-Landing writes each JSON body to a new file ``{season}_{round}_{epoch_ms}.json``
-so a re-fetch never overwrites history and the landing folder can be replayed.
+the job, so an API error never makes Spark re-run the task. If an executor is lost,
+Spark re-runs its task, which repeats that task's requests and lands those bodies a
+second time under new names; this is harmless because every later layer keeps one
+row per key. Landing writes each JSON body to a new file
+``{season}_{round}_{epoch_ms}.json`` so a re-fetch never overwrites history and the
+landing folder can be replayed.
 """
 
 from __future__ import annotations
