@@ -46,11 +46,23 @@ def test_incremental_runs_and_full_refresh(spark):
 
     again = {r.dataset: r.rows for r in pipeline.run_incremental(spark, wh, **kwargs).collect()}
     assert again == second                                   # nothing new: nothing added
+    before = {n: _content(pipeline.Warehouse(spark, wh).read_view(n)) for n in CONTENT_VIEWS}
 
     refreshed = pipeline.full_refresh(spark, wh, datasets=["raw_race"], **kwargs).collect()
     assert {r.dataset: r.rows for r in refreshed} == second  # rebuilt from retained files, same result
     gens = {r.dataset: r.generation for r in refreshed}
     assert gens["raw_race"] == 1 and gens["race_results_unnested"] == 1 and gens["circuit_track_type"] == 0
+    after = {n: _content(pipeline.Warehouse(spark, wh).read_view(n)) for n in CONTENT_VIEWS}
+    assert after == before                                   # same rows apart from run timestamps
+
+
+CONTENT_VIEWS = ["fact_race_results", "dim_drivers", "dim_teams", "dim_circuits", "driver_performance_summary",
+                 "team_performance_summary", "circuit_summary"]
+
+
+def _content(df):
+    keep = [c for c in df.columns if c not in ("refreshed_at", "load_date_time")]
+    return sorted(map(tuple, df.select(*keep).collect()), key=repr)
 
 
 def test_first_run_before_any_file_landed(spark):
