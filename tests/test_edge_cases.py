@@ -195,3 +195,24 @@ def test_generic_unnest_lineage_and_layouts(spark):
     d = spark.createDataFrame([("2024.03.02",), ("2024-03-02",)], "t string")
     layouts = ((r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$", "yyyy.MM.dd"),)
     assert [r.d for r in d.select(parse_date("t", layouts).alias("d")).collect()] == [dt.date(2024, 3, 2), None]
+
+
+def test_circuits_without_results_are_not_summarised(spark):
+    raw = _raw(spark)
+    circuits = curated.dim_circuits(flatten.race_circuits(raw), spark.createDataFrame([], "circuit_id string, track_type string"))
+    fact = curated.fact_results(flatten.race_results(raw))
+    assert sorted(r.circuit_id for r in circuits.collect() if r.circuit_id) == ["alpha", "beta", "gamma"]
+    assert [r.circuit_id for r in summaries.circuit_summary(fact, circuits).collect()] == ["alpha"]
+
+
+def test_correction_in_the_same_batch_wins_by_file_time(spark):
+    same = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    first = payload(1, 2024, "r1", "2024-03-02", "alpha", "1:00", [result("ana", "Ana", "red", "2", 18.0)],
+                    path="/l/2024_1_2000.json", load_time=same)
+    fix = payload(2, 2024, "r1", "2024-03-02", "alpha", "1:00", [result("ana", "Ana", "red", "1", 25.0)],
+                  path="/l/2024_1_1000.json", load_time=same)
+    fix["file_modification_time"] = same + dt.timedelta(minutes=5)
+    fact = curated.fact_results(flatten.race_results(raw_df(spark, [first, fix]))).collect()
+    assert [(r.driver_race_final_position, r.driver_race_points) for r in fact] == [("1", 25.0)]
+    ties = audit.batch_load_ties(raw_df(spark, [first, fix])).collect()
+    assert [(r.race_id, r.tied_files, r.winner_file_path) for r in ties] == [("r1", 2, "/l/2024_1_1000.json")]
