@@ -404,8 +404,8 @@ def stream_landing_to_results(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed files through parsing and unnesting straight into a results table."""
     out = run_dir(spark, "stream_landing_to_results")
     landed = stream_table(spark, root, "landing_files")
-    # Parsing is CPU-bound; spread the new file records over the cluster first.
-    landed = landed.repartition(spark.sparkContext.defaultParallelism)
+    # Parsing is CPU-bound; spread the new file records over the shuffle partitions first.
+    landed = landed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     results = flatten.race_results(parse_landed_files(landed, ""))
     await_all([append_stream(results, f"{out}/race_results", f"{out}/_checkpoint")])
     return spark.read.parquet(f"{out}/race_results")

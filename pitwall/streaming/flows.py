@@ -44,9 +44,12 @@ def ingest_landing(landed: DataFrame, raw_path: str, checkpoint: str, base_url:
     A file source packs many small landed files into few partitions (up to
     ``spark.sql.files.maxPartitionBytes`` each), while JSON parsing is CPU-bound. The new
     file records of each batch are therefore spread over ``parse_parallelism`` tasks
-    (default: the cluster's default parallelism) before parsing; only the batch's new
-    bodies move, never the history. Pass 1 to keep the source partitioning."""
-    n = parse_parallelism or landed.sparkSession.sparkContext.defaultParallelism
+    before parsing; only the batch's new bodies move, never the history. The default is
+    ``spark.sql.shuffle.partitions``: adaptive execution does not coalesce partitions
+    inside micro-batches, and each task writes one output file, so the number should
+    match a run's volume rather than the cluster's core count. Pass 1 to keep the
+    source partitioning."""
+    n = parse_parallelism or int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = landed.repartition(n) if n > 1 else landed
     return append_stream(parse_landed_files(spread, base_url), raw_path, checkpoint,
                          schema=schemas.RAW_RACE, available_now=available_now, query_name=None)
