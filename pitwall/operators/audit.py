@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import is_json_object, is_json_value, strict_date, utc_day
+from pitwall.operators.flatten import element_count
 from pitwall.operators.latest import latest_by_key
 from pitwall.schemas import PAYLOAD_FIELDS
 
@@ -136,7 +137,7 @@ def ingest_volume_by_day(raw: DataFrame) -> DataFrame:
         F.count_distinct("file_path").alias("files"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(all_payload_null()).alias("unreadable"),
-        F.sum(F.coalesce(F.size(F.col("races.results")), F.lit(0))).cast("long").alias("results"))
+        F.sum(F.coalesce(element_count("races.results.position"), F.lit(0))).cast("long").alias("results"))
 
 
 def late_loaded_races(raw: DataFrame) -> DataFrame:
@@ -189,14 +190,14 @@ def lineage_from_path(raw: DataFrame, base_url: Column | str) -> DataFrame:
 
 def quarantine_reason() -> Column:
     """The first reason a payload row cannot yield a race, NULL when it is usable."""
-    circuit, results = F.col("races.circuit"), F.col("races.results")
+    circuits, results = element_count("races.circuit.circuitId"), element_count("races.results.position")
     race_id = F.col("races.raceId")
     return (F.when(all_payload_null(), F.lit("unreadable"))
             .when(F.col("races").isNull(), F.lit("no_race"))
             .when(race_id.isNull() | (race_id == ""), F.lit("no_race_id"))
             .when(strict_date(F.col("races.date")).isNull(), F.lit("bad_date"))
-            .when(circuit.isNull() | (F.size(circuit) == 0), F.lit("no_circuit"))
-            .when(results.isNull() | (F.size(results) == 0), F.lit("no_results")))
+            .when(F.coalesce(circuits, F.lit(0)) == 0, F.lit("no_circuit"))
+            .when(F.coalesce(results, F.lit(0)) == 0, F.lit("no_results")))
 
 
 def classify_payloads(raw: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def _first_circuit() -> Column:
     return F.get(F.col("races.circuit"), 0)
 
 
+def element_count(array_leaf: str) -> Column:
+    """Number of elements of a nested array, NULL when the array is NULL.
+
+    Pass one leaf of the array (``races.results.position``): the count is the same as the
+    array's, and Parquet then reads that single leaf instead of every element field."""
+    leaf = F.col(array_leaf)
+    return F.when(leaf.isNotNull(), F.size(leaf)).cast("int")
+
+
 def race_header(raw: DataFrame) -> DataFrame:
     """One row per payload row with typed round and date and the result count."""
     return raw.select(
@@ -41,13 +50,8 @@ def race_header(raw: DataFrame) -> DataFrame:
         int_or_null("races.round").alias("race_round"),
         _race_date(),
         F.col("races.time").alias("race_time"),
-        F.size(F.col("races.results")).try_cast("int").alias("result_count_raw"),
-        F.col("races.results").isNull().alias("_no_results"),
+        element_count("races.results.position").alias("result_count"),
         *_lineage(),
-    ).select(
-        "url", "season_year", "race_id", "race_name", "race_round", "race_date", "race_time",
-        F.when(~F.col("_no_results"), F.col("result_count_raw")).alias("result_count"),
-        *LINEAGE,
     )
 
 
