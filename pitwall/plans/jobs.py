@@ -383,6 +383,11 @@ def check_track_type_allowed(spark: SparkSession, root: str) -> DataFrame:
     return lookup.check_allowed(lookup.lookup_lines(_lookup_files(spark, root)))
 
 
+def lookup_rejected_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup files a strict ingest refuses because the header is not exactly circuit_Id,track_type."""
+    return lookup.rejected_lookup_files(_lookup_files(spark, root))
+
+
 def track_type_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One pass/fail row per lookup file over all four checks."""
     return lookup.quality_report(_lookup_files(spark, root))

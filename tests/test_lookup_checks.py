@@ -99,3 +99,9 @@ def test_checks_match_reference_sql(spark, files, name):
         "track_type_quality_report": lambda f: lookup.quality_report(f),
     }[name]
     assert assert_same(job(files), con, reference_sql.statement(name)) > 0
+
+
+def test_rejected_files(files):
+    got = sorted((r.file_path[4:], r.header) for r in lookup.rejected_lookup_files(files).collect())
+    assert got == [("01_incremental_load_001.csv", "track_type,circuit_Id"),
+                   ("02_incremental_load_002.csv", "circuit_Id,track_type,note")]
