@@ -1,5 +1,6 @@
 """Command line: ``python -m pitwall`` or ``spark-submit pitwall/__main__.py``.
 
+    validate dry run: build every flow and view and check schemas, reading and writing nothing
     run      one scheduled run over a landing folder and a lookup folder
     refresh  full refresh of some or all datasets, then a run
     job      one named job over a folder of stored input tables, written as Parquet
@@ -24,9 +25,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitwall")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("run", "refresh"):
+    for name in ("validate", "run", "refresh"):
         p = sub.add_parser(name)
-        p.add_argument("--warehouse", required=True)
+        p.add_argument("--warehouse", required=name != "validate")
         p.add_argument("--landing", required=True, help="folder of landed payload files (*.json)")
         p.add_argument("--lookup", required=True, help="folder of track-type lookup files (*.csv)")
         p.add_argument("--base-url", required=True, help="results API base URL, for lineage")
@@ -42,10 +43,16 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "job":
         getattr(jobs, args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
         return
+    create = args.command != "validate"
     kwargs = dict(
-        landing=lambda: read_file_records(spark, args.landing, glob="*.json"),
-        lookup_files=lambda: read_file_records(spark, args.lookup, glob="*.csv", body_col="content"),
+        landing=lambda: read_file_records(spark, args.landing, glob="*.json", create_missing=create),
+        lookup_files=lambda: read_file_records(spark, args.lookup, glob="*.csv", body_col="content",
+                                               create_missing=create),
         base_url=args.base_url)
+    if args.command == "validate":
+        for dataset, schema in pipeline.validate(spark, **kwargs).items():
+            print(f"{dataset}: {schema}")
+        return
     if args.command == "run":
         counts = pipeline.run_incremental(spark, args.warehouse, **kwargs)
     else:

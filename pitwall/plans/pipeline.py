@@ -138,6 +138,40 @@ def materialize_concurrently(wh: Warehouse, views: dict[str, DataFrame]) -> None
             f.result()
 
 
+def validate(spark: SparkSession, landing: Callable[[], DataFrame], lookup_files: Callable[[], DataFrame],
+             base_url: str) -> dict[str, str]:
+    """Dry run: build every flow and view of a scheduled run and check their schemas.
+
+    Only analysis runs (the streams are defined, never started; views are planned over
+    empty inputs), so nothing is read or written. Returns each dataset's schema; raises
+    when a flow's output does not match its table's declared schema."""
+    from pitwall.operators.ingest import parse_landed_files
+    from pitwall.streaming.flows import LOOKUP_ROWS
+    from pitwall.streaming.sinks import check_schema
+
+    check_schema(parse_landed_files(landing(), base_url), schemas.RAW_RACE)
+    files = lookup_files()
+    rows = lookup.track_type_rows(files).select(*[f.name for f in LOOKUP_ROWS.fields])
+    check_schema(rows, LOOKUP_ROWS)
+    raw = spark.createDataFrame([], schemas.RAW_RACE)
+    out = {"raw_race": schemas.RAW_RACE.simpleString(), "circuit_track_type": LOOKUP_ROWS.simpleString()}
+    children = {name: transform(raw) for name, transform in CHILDREN.items()}
+    out.update({name: df.schema.simpleString() for name, df in children.items()})
+    fact = curated.fact_results(children["race_results_unnested"])
+    drivers = curated.dim_drivers(children["race_drivers"])
+    teams = curated.dim_teams(children["race_teams"])
+    circuits = curated.dim_circuits(children["race_circuits"], lookup.latest_track_type(
+        spark.createDataFrame([], LOOKUP_ROWS)))
+    views = {
+        "dim_drivers": drivers, "dim_teams": teams, "dim_circuits": circuits, "fact_race_results": fact,
+        "driver_performance_summary": summaries.driver_summary(fact, drivers, teams),
+        "team_performance_summary": summaries.team_summary(fact, teams),
+        "circuit_summary": summaries.circuit_summary(fact, circuits),
+    }
+    out.update({name: df.schema.simpleString() for name, df in views.items()})
+    return out
+
+
 def dataset_counts(wh: Warehouse) -> DataFrame:
     """Row count and generation of every dataset's current state, as one lazy plan
     (a union of per-dataset aggregates that Spark runs when the result is used)."""

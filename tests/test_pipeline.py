@@ -75,3 +75,16 @@ def test_first_run_before_any_file_landed(spark):
         base_url="https://api.example.test").collect()
     assert len(counts) == 13 and all(r.rows == 0 for r in counts)
     assert os.path.isdir(landing) and os.path.isdir(lookup_dir)
+
+
+def test_validate_builds_every_dataset_without_running(spark):
+    work = tempfile.mkdtemp(prefix="pitwall-validate-")
+    landing, lookup_dir = os.path.join(work, "landing"), os.path.join(work, "lookup")
+    got = pipeline.validate(
+        spark,
+        landing=lambda: read_file_records(spark, landing, glob="*.json"),
+        lookup_files=lambda: read_file_records(spark, lookup_dir, glob="*.csv", body_col="content"),
+        base_url="https://api.example.test")
+    assert set(got) == set(pipeline.DATASETS)
+    assert "refreshed_at:timestamp" in got["fact_race_results"]
+    assert not os.path.exists(os.path.join(work, "warehouse"))
