@@ -13,7 +13,8 @@ import inspect
 
 from pitwall.plans import jobs, pipeline
 from pitwall.session import build_session
-from pitwall.streaming.sinks import read_file_records
+from pitwall.schemas import LANDED_FILE, LOOKUP_FILE
+from pitwall.streaming.sinks import path_exists, read_file_records
 
 
 def _job_names() -> list[str]:
@@ -43,11 +44,16 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "job":
         getattr(jobs, args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
         return
-    create = args.command != "validate"
+    def records(path: str, glob: str, body_col: str, schema):
+        # A dry run neither creates a missing folder nor fails on it: it checks the flows
+        # against an empty set of file records instead.
+        if args.command == "validate" and not path_exists(spark, path):
+            return lambda: spark.createDataFrame([], schema)
+        return lambda: read_file_records(spark, path, glob=glob, body_col=body_col)
+
     kwargs = dict(
-        landing=lambda: read_file_records(spark, args.landing, glob="*.json", create_missing=create),
-        lookup_files=lambda: read_file_records(spark, args.lookup, glob="*.csv", body_col="content",
-                                               create_missing=create),
+        landing=records(args.landing, "*.json", "body", LANDED_FILE),
+        lookup_files=records(args.lookup, "*.csv", "content", LOOKUP_FILE),
         base_url=args.base_url)
     if args.command == "validate":
         for dataset, schema in pipeline.validate(spark, **kwargs).items():
