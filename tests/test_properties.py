@@ -61,3 +61,29 @@ def test_team_points_equal_driver_points_without_null_ids(spark, races):
     recon = summaries.points_reconciliation(summaries.team_summary(fact, teams),
                                             summaries.driver_summary(fact, drivers, teams))
     assert all(r.matches for r in recon.collect())
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(order=st.permutations(list(range(6))), cut=st.integers(1, 5), replay=st.integers(0, 5))
+def test_bucketed_merge_equals_batch_fact(spark, order, cut, replay):
+    import datetime as dt
+    import tempfile
+
+    from pitwall.streaming.merge import merge_batch, read_merged
+    from tests.builders import UTC
+
+    base = dt.datetime(2024, 6, 1, tzinfo=UTC)
+    loads = [payload(i, 2024, f"r{i % 3}", f"2024-03-{i % 3 + 1:02d}", "alpha", "1:00",
+                     [result("ana", "Ana", "red", str(1 + i % 4), float(i)), result("ben", "Ben", "red", "5", 1.0)],
+                     load_time=base + dt.timedelta(minutes=7 * i)) for i in range(6)]
+    arrival = [loads[i] for i in order]
+    batches = [arrival[:cut], arrival[cut:], [arrival[replay]]]
+    schema = flatten.race_results(raw_df(spark, [])).schema
+    path = tempfile.mkdtemp(prefix="pitwall-prop-merge-") + "/fact"
+    for batch_id, rows in enumerate(b for b in batches if b):
+        merge_batch(spark, flatten.race_results(raw_df(spark, rows)), batch_id, path,
+                    ["race_id", "driver_id"], curated.FACT_ORDER, schema, buckets=4)
+    merged = read_merged(spark, path, schema).withColumnRenamed("load_date_time", "refreshed_at").select(
+        *curated.FACT_COLUMNS)
+    expected = curated.fact_results(flatten.race_results(raw_df(spark, loads)))
+    assert sorted(merged.collect()) == sorted(expected.collect())
