@@ -216,3 +216,19 @@ def test_correction_in_the_same_batch_wins_by_file_time(spark):
     assert [(r.driver_race_final_position, r.driver_race_points) for r in fact] == [("1", 25.0)]
     ties = audit.batch_load_ties(raw_df(spark, [first, fix])).collect()
     assert [(r.race_id, r.tied_files, r.winner_file_path) for r in ties] == [("r1", 2, "/l/2024_1_1000.json")]
+
+
+def test_landed_files_line_and_whole_file_modes(spark):
+    from pitwall.operators.ingest import parse_landed_files
+
+    # Made-up landed bodies: one pretty-printed document and one array on a line.
+    pretty = '{\n  "season": 2024,\n  "races": {"raceId": "r1"}\n}\n'
+    rows = [("/l/2024_1_1.json", dt.datetime(2024, 1, 1), pretty),
+            ("/l/2024_2_2.json", dt.datetime(2024, 1, 1), '[{"season": 2024}, {"season": 2023}]')]
+    landed = spark.createDataFrame(rows, "file_path string, modification_time timestamp, body string")
+    by_line = parse_landed_files(landed, "http://api")
+    assert by_line.count() == 4 + 2
+    assert by_line.where("season IS NULL").count() == 4
+    whole = parse_landed_files(landed, "http://api", multi_line=True)
+    assert sorted(((r.season, r.races.raceId if r.races else None) for r in whole.collect()), key=str) == [
+        (2023, None), (2024, None), (2024, "r1")]
