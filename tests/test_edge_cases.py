@@ -230,5 +230,5 @@ def test_landed_files_line_and_whole_file_modes(spark):
     assert by_line.count() == 4 + 2
     assert by_line.where("season IS NULL").count() == 4
     whole = parse_landed_files(landed, "http://api", multi_line=True)
-    assert sorted(((r.season, r.races.raceId if r.races else None) for r in whole.collect()), key=str) == [
-        (2023, None), (2024, None), (2024, "r1")]
+    got = sorted(((r.season, r.races.raceId if r.races else None) for r in whole.collect()), key=str)
+    assert got == sorted([(2023, None), (2024, None), (2024, "r1")], key=str)
