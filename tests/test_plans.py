@@ -55,3 +55,13 @@ def test_result_unnesting_reads_only_used_leaves(spark):
     read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     for unused in ("birthday", "nationality", "teamName", "lapRecord", "retired"):
         assert unused not in read_schema, unused
+
+
+def test_reload_corrections_shares_one_chunk_exchange(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.reload_corrections(spark, root))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2, plan
