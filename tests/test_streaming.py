@@ -174,3 +174,14 @@ def test_direct_json_and_strict_csv_readers(spark):
     with pytest.raises(Exception):
         read_csv_stream(spark, csvs, schema, streaming=False).collect()
     assert lookup.EXPECTED_HEADER == "circuit_Id,track_type"
+
+
+def test_jobs_stream_folder_shaped_tables(spark):
+    from pitwall.plans import jobs
+
+    root = tempfile.mkdtemp(prefix="pitwall-folder-tables-")
+    raw_df(spark, golden_payloads()).repartition(3).write.parquet(os.path.join(root, "race_payloads.parquet"))
+    counts = {r.table_name: r.rows for r in jobs.stream_fan_out(spark, root).collect()}
+    assert counts == {"race_results_unnested": 9, "race_drivers": 9, "race_teams": 9, "race_circuits": 4}
+    fact = jobs.upsert_fact_results(spark, root)
+    assert fact.count() == 7
