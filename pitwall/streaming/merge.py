@@ -28,6 +28,14 @@ from pitwall.operators.latest import latest_by_key
 from pitwall.streaming.sinks import foreach_batch_stream, path_exists
 
 BUCKET = "bucket"
+# Session setting for the number of hash buckets of merged tables; size it so a bucket holds
+# about a gigabyte of the stored table (a batch rewrites only the buckets it touches).
+BUCKETS_CONF = "spark.pitwall.mergeBuckets"
+DEFAULT_BUCKETS = 64
+
+
+def configured_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -82,8 +90,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
 
 def merge_stream(spark: SparkSession, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str,
                  checkpoint: str, keys: Sequence[str], order_by: Sequence[str], schema: StructType,
-                 available_now: bool = True, buckets: int = 64) -> StreamingQuery:
-    """Continuously upsert ``transform(batch)`` rows into the stored table at ``path``."""
+                 available_now: bool = True, buckets: int | None = None) -> StreamingQuery:
+    """Continuously upsert ``transform(batch)`` rows into the stored table at ``path``.
+
+    ``buckets`` defaults to the session setting ``spark.pitwall.mergeBuckets`` (64). It must
+    stay the same for the life of a stored table."""
+    buckets = buckets or configured_buckets(spark)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, transform(batch), batch_id, path, keys, order_by, schema, buckets=buckets)
