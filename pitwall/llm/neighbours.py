@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.llm.texts import SpanHash, text_chunks, word_spans
 
@@ -118,9 +119,11 @@ def train_voters(docs: DataFrame, labels: DataFrame, rarity: np.ndarray,
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL,
-                  neighbours: int = NEIGHBOURS) -> DataFrame:
+                  neighbours: int = NEIGHBOURS, carry: bool = False) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: label 1 likelier) of every document.
 
+    With ``carry`` all columns of ``docs`` come along, so that filtering needs no join.
+
     Only the text enters a score. A text without terms (null, empty, under three bytes) and any
     text when no labels exist get the share of label 1 among the votes (0.5 without labels).
     Repeated rows stay repeated, an empty table gives an empty result, and further columns are
@@ -142,10 +145,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL
                 top = np.argpartition(-near, k - 1, axis=1)[:, :k]
                 power = np.maximum(np.take_along_axis(near, top, axis=1), 0) ** 8 * np.abs(votes[top]) + 1e-12
                 score = np.where(size > 1e-6, (power * (votes[top] > 0)).sum(axis=1) / power.sum(axis=1), plain)
-            yield pa.record_batch([part.column("doc_id"), pa.array(score.astype(np.float64))], names=["doc_id", "score"])
+            kept = [(name, part.column(name)) for name in (part.schema.names if carry else ["doc_id"])]
+            yield pa.record_batch([*[column for _, column in kept], pa.array(score.astype(np.float64))],
+                                  names=[*[name for name, _ in kept], "score"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, score double")
+    docs = docs if carry else docs.select("doc_id", "text")
+    fields = docs.schema.fields if carry else [docs.schema["doc_id"]]
+    return docs.mapInArrow(run, T.StructType([*fields, T.StructField("score", T.DoubleType())]))
 
 
 def held_out(doc_id="doc_id"):
