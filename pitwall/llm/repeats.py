@@ -7,8 +7,9 @@ and equal windows always lie in blocks with the same anchor.
 
 * Blocks with the same anchor and the same content are copies: every later one refers to the
   first as a whole. Long repeated passages consist of such blocks and cost one row per block.
-* Only at the ends of a repeated passage blocks share an anchor but differ in content. Their
-  windows are compared one by one.
+* Only at the ends of a repeated passage blocks share an anchor but differ in content. These few
+  blocks are brought together by anchor and their windows compared one by one. An anchor with more
+  of them than one task should hold passes its windows on to a comparison spread by window.
 
 Comparing is by two 64-bit hashes. Copies inside one batch are settled in the task that reads it,
 so a passage that a large share of the documents holds reaches a shuffle once per batch.
@@ -21,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From a text buffer and its row offsets to unit values and the offset of each row's first unit."""
 
 
+EMPTY = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+HELD_BYTES = 4 << 20
+PIECES = 2000
+
+
 class Windows(NamedTuple):
     """``units`` reads a text, ``length`` is the window, ``gram`` the run of units hashed for anchors."""
 
@@ -99,31 +106,89 @@ def read_blocks(docs: DataFrame, kind: Windows) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id long, {SPANS}, anchor long, content long, copied boolean")
 
 
-def read_windows(marked: DataFrame, kind: Windows) -> DataFrame:
-    """The single windows of the given blocks (``spans``) of each text, with two hashes."""
+def read_pieces(marked: DataFrame, kind: Windows) -> DataFrame:
+    """The unit values of the blocks given for each text (``spans``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches, "text"):
             values, first = kind.units(data, offsets)
             spans = part.column("spans")
-            inner, own = spans.flatten(), np.diff(spans.offsets.to_numpy())
-            count = inner.field("windows").to_numpy().astype(np.int64)
-            row = np.repeat(np.repeat(np.arange(part.num_rows), own), count)
-            start = np.repeat(inner.field("start").to_numpy() - np.concatenate([[0], np.cumsum(count)[:-1]]), count)
-            start = start + np.arange(len(start))
-            at, ids = first[row] + start, part.column("doc_id").to_numpy()[row]
-            one, two = (SpanHash(values, seed)(at, at + kind.length) for seed in (1, 2))
-            copied = not_first(ids, start, one, two)
-            one = np.where(copied, mix(one ^ mix(ids.astype(np.uint64) + start.astype(np.uint64))), one)
-            yield pa.record_batch([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(signed(one)),
-                                   pa.array(signed(two)), pa.array(copied)],
-                                  names=["doc_id", "start", "one", "two", "copied"])
+            inner, row = spans.flatten(), np.repeat(np.arange(part.num_rows), np.diff(spans.offsets.to_numpy()))
+            begin = first[row] + inner.field("start").to_numpy()
+            end = begin + inner.field("windows").to_numpy() - 1 + kind.length
+            pieces = [values[a:b].tobytes() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            yield pa.record_batch([inner.field("anchor"), pa.array(part.column("doc_id").to_numpy()[row]),
+                                   inner.field("start"), pa.array(pieces, pa.binary())],
+                                  names=["anchor", "doc_id", "start", "piece"])
 
     return marked.select("doc_id", "text", "spans").mapInArrow(
-        run, "doc_id long, start int, one long, two long, copied boolean")
+        run, "anchor long, doc_id long, start int, piece binary")
+
+
+def piece_windows(table: pa.Table, length: int, dtype: type) -> tuple[np.ndarray, ...]:
+    """Id, start and two hashes of every window of the pieces."""
+    sizes = pc.binary_length(table.column("piece")).to_numpy() // np.dtype(dtype).itemsize
+    values = np.frombuffer(b"".join(table.column("piece").to_pylist()), dtype)
+    ends = np.cumsum(sizes)
+    count = sizes - length + 1
+    piece = np.repeat(np.arange(len(sizes)), count)
+    inner = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+    at = (ends - sizes)[piece] + inner
+    return (table.column("doc_id").to_numpy()[piece], table.column("start").to_numpy()[piece] + inner,
+            *(SpanHash(values, seed)(at, at + length) for seed in (1, 2)))
+
+
+def settle(pieces: DataFrame, kind: Windows, limit: int = HELD_BYTES) -> DataFrame:
+    """Repeated windows among pieces with the same anchor.
+
+    Rows with ``open`` false are repeated ones (``windows`` from ``start`` on). Anchors with pieces of
+    more than ``limit`` bytes give all their windows as open rows with their hashes instead."""
+    dtype = np.uint8 if kind.units(*EMPTY)[0].dtype == np.uint8 else np.uint64
+
+    def rows(ids, start, windows, one, two, unsettled):
+        return pa.record_batch([pa.array(ids), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
+                                pa.array(signed(one)), pa.array(signed(two)), pa.array(np.full(len(ids), unsettled))],
+                               names=["doc_id", "start", "windows", "one", "two", "open"])
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        ids, start, one, two = piece_windows(table, kind.length, dtype)
+        again = not_first(ids, start, one, two)
+        ids, start = ids[again], start[again]
+        new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1)])[:len(ids)])
+        none = np.zeros(len(new), np.uint64)
+        return rows(ids[new], start[new], np.diff(np.append(new, len(ids))), none, none, False)
+
+    def pass_on(table: pa.Table) -> pa.RecordBatch:
+        ids, start, one, two = piece_windows(table, kind.length, dtype)
+        return rows(ids, start, np.ones(len(ids)), one, two, True)
 
-
-def _grouped(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, large = None, None
+        for batch in batches:
+            for first in range(0, batch.num_rows, PIECES):
+                part = pa.Table.from_batches([batch.slice(first, PIECES)])
+                held = part if held is None else pa.concat_tables([held, part])
+                anchors = held.column("anchor").to_numpy()
+                if large is not None:
+                    own = int(np.searchsorted(anchors, large, side="right"))
+                    if own:
+                        yield pass_on(held.slice(0, own))
+                    held, anchors = held.slice(own), anchors[own:]
+                    large = large if not len(anchors) else None
+                if held.num_rows and held.get_total_buffer_size() > limit:
+                    whole = int(np.searchsorted(anchors, anchors[-1]))
+                    if whole:
+                        yield compare(held.slice(0, whole))
+                        held = pa.concat_tables([held.slice(whole)]).combine_chunks().take(
+                            pa.array(np.arange(held.num_rows - whole)))
+                    else:
+                        large = anchors[-1]
+                        yield pass_on(held)
+                        held = held.slice(0, 0)
+        if held is not None and held.num_rows:
+            yield compare(held)
+
+    return (pieces.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(run, "doc_id long, start int, windows int, one long, two long, open boolean"))
 
 
 def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
@@ -137,13 +202,18 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
     found = (read_blocks(docs, kind).repartition("anchor")
              .withColumn("copied", F.col("copied") | (F.first(place).over(same) != place))
              .withColumn("mixed", F.min("content").over(alike) != F.max("content").over(alike))
-             .where("copied or mixed").select("doc_id", "start", "windows", "copied"))
+             .where("copied or mixed").select("doc_id", "start", "windows", "copied", "anchor"))
     found = stored(found, "repeated_blocks")
-    edges = read_windows(docs.join(_grouped(found.where("not copied")), "doc_id"), kind)
+    edges = found.where("not copied").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "windows", "anchor")).alias("spans"))
+    settled = stored(settle(read_pieces(docs.join(edges, "doc_id"), kind), kind),
+                     "repeated_windows")
     equal = Window.partitionBy("one", "two").orderBy("doc_id", "start")
-    single = (edges.withColumn("copied", F.col("copied") | (F.first(place).over(equal) != place))
-              .where("copied").select("doc_id", "start", F.lit(1).alias("windows")))
-    return _grouped(found.where("copied").select("doc_id", "start", "windows").unionByName(single))
+    single = (settled.where("open").withColumn("first", F.first(place).over(equal)).where(F.col("first") != place)
+              .select("doc_id", "start", "windows"))
+    return (found.where("copied").select("doc_id", "start", "windows")
+            .unionByName(settled.where("not open").select("doc_id", "start", "windows")).unionByName(single)
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
 
 
 def covered(spans: pa.ListArray, first: np.ndarray, length: int) -> np.ndarray:
