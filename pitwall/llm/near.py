@@ -173,8 +173,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                      .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")), "equal_sets")
     heads = (sketched.join(classes, (sketched.doc_id == classes["head"]) & (sketched.set_a == classes.set_a)
                            & (sketched.set_b == classes.set_b), "left_semi").dropDuplicates(["doc_id"]))
-    bands = heads.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band"),
-                         "registers").select("doc_id", F.expr(
+    bands = heads.select("doc_id", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band"),
+                         "registers").select("doc_id", "n_shingles", F.expr(
                              f"xxhash64(band, substring(registers, band * {2 * BAND} + 1, {2 * BAND}))").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(bands.join(shared.select("band", "centre"), "band"), "band_members")
@@ -184,9 +184,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     involved = members.select("doc_id").distinct()
     sets = stored(shingle_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), shingle_words), "shingle_sets")
     links = stored(confirmed(near, sets, percent), "near_links")
-    parts, tested, last = connected_components(links), near, False
+    parts, tested = stored(connected_components(links), "components"), near
     for step in range(STAR_ROUNDS + 1):
-        placed = (members.select("band", "doc_id").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        placed = (members.select("band", "doc_id", "n_shingles").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.min_by("doc_id", F.xxhash64("doc_id", F.lit(step))).alias("centre"),
@@ -196,17 +196,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if not rows:
             break
         last = step == STAR_ROUNDS or all_pairs <= PAIRS_PER_MEMBER * rows
-        other = placed.select("band", F.col("doc_id").alias("a"), F.col("component").alias("other"))
+        other = placed.select("band", F.col("doc_id").alias("a"), F.col("component").alias("other"),
+                              F.col("n_shingles").alias("size"))
         if not last:
             other = other.join(placed.select("band", F.col("centre").alias("a")).distinct(), ["band", "a"])
         pairs = (placed.join(other, "band").where("component < other" if last else "component != other")
+                 .where(f"100 * least(size, n_shingles) >= {percent} * greatest(size, n_shingles)")  # else never similar
                  .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
         near = stored(likely_similar(pairs.join(tested, ["a", "b"], "left_anti"), sketched, percent), "near_pairs")
         more = stored(confirmed(near, sets, percent), "near_links")
         tested = tested.unionByName(near)
         if not more.isEmpty():
             links = links.unionByName(more)
-            parts = connected_components(links)
+            parts = stored(connected_components(links), "components")
         if last:
             break
 

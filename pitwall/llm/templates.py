@@ -29,7 +29,7 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
     starts = starts[starts < len(data)]
     row = np.searchsorted(offsets, starts, side="right") - 1
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts[1:], len(data))[:len(starts)]
     return row, np.arange(len(starts)) - np.searchsorted(row, row), starts, ends
 
 
