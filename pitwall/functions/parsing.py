@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, then ASCII digits only (no spaces, no decimal point).
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 # The two birthday layouts the feed uses: ISO (yyyy-MM-dd) and day-first (dd/MM/yyyy).
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DAY_FIRST_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"

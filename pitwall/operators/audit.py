@@ -25,37 +25,33 @@ def all_payload_null() -> Column:
     return cond
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's JSON text with NULL fields named and times to the microsecond."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), options), 256)
+
+
 def duplicate_landings(landing: DataFrame) -> DataFrame:
     """Files whose body equals another file's body byte for byte.
 
-    Phase 1 shuffles only fixed-size digests (two independent hashes and the length)
-    to find candidate groups; phase 2 compares the full text exactly, but only for
-    files in a candidate group, so unique bodies never cross the network. Group
-    measures are aggregated (partially, before the shuffle) and joined back, so a body
-    landed very many times is never gathered into one task."""
-    digest = [F.xxhash64("body").alias("h1"), F.hash("body").alias("h2"), F.length("body").alias("n")]
-    keyed = landing.select("file_path", "body", *digest)
-    candidates = (keyed.groupBy("h1", "h2", "n").agg(F.count(F.lit(1)).alias("c"))
-                  .where(F.col("c") > 1).select("h1", "h2", "n"))
-    suspects = keyed.join(candidates, ["h1", "h2", "n"], "left_semi")
-    groups = (suspects.groupBy("h1", "h2", "n", "body")
-              .agg(F.min("file_path").alias("duplicate_of"), F.count(F.lit(1)).alias("copies"))
-              .where(F.col("copies") > 1))
-    return suspects.join(groups, ["h1", "h2", "n", "body"], "inner").select("file_path", "duplicate_of", "copies")
+    Bodies are compared by SHA-256 and length, so only digests and file paths are shuffled.
+    Groups are aggregated before the shuffle and joined back, where Spark splits a body landed
+    very many times."""
+    keyed = landing.where(F.col("body").isNotNull()).select(
+        "file_path", F.sha2(F.col("body").cast("binary"), 256).alias("digest"), F.length("body").alias("n"))
+    groups = (keyed.groupBy("digest", "n").agg(F.min("file_path").alias("duplicate_of"),
+                                               F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+    return keyed.join(groups, ["digest", "n"]).select("file_path", "duplicate_of", "copies")
 
 
 def repeated_history_rows(raw: DataFrame) -> DataFrame:
     """(file, load time) pairs stored on more than one row, and whether the copies are identical.
 
-    Keys that repeat are found from the two key columns alone; only their rows are then
-    rendered whole for the equality test."""
-    repeated = (raw.groupBy("file_path", "load_date_time").agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") > 1))
-    rows = raw.join(repeated.select("file_path", "load_date_time"), ["file_path", "load_date_time"], "left_semi")
-    whole = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
-    variants = rows.groupBy("file_path", "load_date_time").agg(F.count_distinct(whole).alias("variants"))
-    return repeated.join(variants, ["file_path", "load_date_time"]).select(
-        "file_path", "load_date_time", "copies", (F.col("variants") == 1).alias("identical"))
+    One aggregate over a digest per row; whole rows never cross the shuffle."""
+    rows = raw.select("file_path", "load_date_time", row_digest(raw.columns).alias("digest"))
+    return (rows.groupBy("file_path", "load_date_time")
+            .agg(F.count(F.lit(1)).alias("copies"), (F.min("digest") == F.max("digest")).alias("identical"))
+            .where(F.col("copies") > 1))
 
 
 def batch_load_ties(raw: DataFrame) -> DataFrame:
@@ -159,10 +155,11 @@ def late_loaded_races(raw: DataFrame) -> DataFrame:
              .join(before_day, "day")
              .select("load_date_time",
                      F.greatest("within_day", "before_day").alias("newest_prior_race_date")))
-    rows = dated.dropDuplicates(["file_path", "load_date_time"])
-    return rows.join(prior, "load_date_time").where(
-        F.col("race_date") < F.col("newest_prior_race_date")).select(
-        "file_path", "load_date_time", "race_id", "race_date", "newest_prior_race_date")
+    late = dated.join(prior, "load_date_time").where(F.col("race_date") < F.col("newest_prior_race_date"))
+    # A file may hold several races; its oldest late one is reported.
+    return (late.groupBy("file_path", "load_date_time")
+            .agg(F.min(F.struct("race_date", "race_id", "newest_prior_race_date")).alias("r"))
+            .select("file_path", "load_date_time", "r.race_id", "r.race_date", "r.newest_prior_race_date"))
 
 
 def lineage_from_path(raw: DataFrame, base_url: Column | str) -> DataFrame:
@@ -207,7 +204,8 @@ def classify_payloads(raw: DataFrame) -> DataFrame:
 
 def quarantine_summary(classified: DataFrame) -> DataFrame:
     """One row per (file, load time) with whether it is quarantined and why."""
-    one = classified.dropDuplicates(["file_path", "load_date_time"])
+    # A file may hold several races; one bad race quarantines it.
+    one = classified.groupBy("file_path", "load_date_time").agg(F.min("reason").alias("reason"))
     return one.select("file_path", "load_date_time", F.col("reason").isNotNull().alias("quarantined"), "reason")
 
 
@@ -220,28 +218,11 @@ def unfetched_requests(valid_requests: DataFrame, raw: DataFrame) -> DataFrame:
         "request_id", "season", "round", "requested_at")
 
 
-def distinct_row_count(df: DataFrame) -> Column:
-    """Exact number of distinct rows of ``df``, as a scalar-subquery column.
-
-    Rows are grouped by a 96-bit digest (two independent hashes), so the shuffle carries
-    fixed-size keys rather than whole rows. Only rows whose digest repeats are compared in
-    full, which keeps the count exact if two different rows ever share a digest."""
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    keyed = df.select(F.xxhash64(whole).alias("h1"), F.hash(whole).alias("h2"), whole.alias("row"))
-    per_digest = keyed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_digest.where(F.col("n") > 1).select("h1", "h2")
-    extra = (keyed.join(repeated, ["h1", "h2"], "left_semi")
-             .groupBy("h1", "h2").agg(F.count_distinct(F.to_json("row")).alias("v"))
-             .agg(F.coalesce(F.sum(F.col("v") - 1), F.lit(0))))
-    digests = per_digest.agg(F.count(F.lit(1)))
-    return (digests.scalar() + extra.scalar()).cast("long")
-
-
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows and distinct rows of each table, as a union of one-row aggregates."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count", distinct_row_count(df).alias("distinct_rows"))
-        for name, df in tables.items()]
+    """Rows and distinct rows of each table; one scan and one aggregate over row digests give both."""
+    parts = [df.select(row_digest(df.columns).alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+             .select(F.lit(name).alias("table_name"), "row_count", "distinct_rows") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

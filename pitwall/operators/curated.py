@@ -93,25 +93,22 @@ def latest_payload_per_race(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_classification(raw: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+def current_classification(raw: DataFrame) -> DataFrame:
     """Each race's results exactly as its latest payload states them.
 
-    The latest payload per race is a small (race, file, load) table; joining it back
-    to the raw history selects the winning payload rows without a window over results."""
-    latest = latest if latest is not None else latest_payload_per_race(raw)
-    winners = latest.select(
-        "race_id", F.col("latest_file_path").alias("file_path"),
-        F.col("latest_load_date_time").alias("load_date_time"))
+    The latest payload is the newest by load time, file time and path; of copies stored under one
+    file and load time the later file time counts. One scan keeps one row per race and task before
+    the shuffle."""
     results = F.arrays_zip(
         F.col("races.results.driver.driverId").alias("driver_id"),
         F.col("races.results.team.teamId").alias("team_id"),
         F.col("races.results.position").alias("position"),
         F.col("races.results.points").alias("points"))
     rows = raw.where(F.col("races.raceId").isNotNull()).select(
-        F.col("races.raceId").alias("race_id"), "file_path", "load_date_time", results.alias("results"))
-    # A payload stored twice under one (file, load) pair appears twice; keep one copy.
-    chosen = rows.join(winners, ["race_id", "file_path", "load_date_time"], "left_semi")
-    chosen = latest_by_key(chosen, ["race_id"], [F.to_json("results")])
+        F.col("races.raceId").alias("race_id"), "file_path", "load_date_time", "file_modification_time",
+        results.alias("results"))
+    chosen = latest_by_key(rows, ["race_id"], ["load_date_time", "file_modification_time", "file_path"],
+                           [F.to_json("results")])
     exploded = chosen.select("race_id", "file_path", F.posexplode("results").alias("result_index", "r"))
     return exploded.select(
         "race_id",

@@ -27,6 +27,10 @@ from pitwall.streaming.sinks import append_stream
 # --- shared building blocks ------------------------------------------------------------------
 
 
+# Parts in which the whole history, a single arrival for these jobs, is merged.
+MERGE_SLICES = 3
+
+
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "race_payloads")
 
@@ -153,7 +157,7 @@ def stale_fact_results(spark: SparkSession, root: str) -> DataFrame:
     """Current results that a race's newest payload no longer lists."""
     raw = _raw(spark, root)
     latest = curated.latest_payload_per_race(raw)
-    return curated.stale_fact_results(_fact(spark, root), curated.current_classification(raw, latest), latest)
+    return curated.stale_fact_results(_fact(spark, root), curated.current_classification(raw), latest)
 
 
 def driver_attribute_history(spark: SparkSession, root: str) -> DataFrame:
@@ -445,7 +449,7 @@ def upsert_fact_results(spark: SparkSession, root: str) -> DataFrame:
     stored_schema = flatten.race_results(spark.createDataFrame([], schemas.RAW_RACE)).schema
     q = merge_stream(spark, stream_table(spark, root, "race_payloads"), flatten.race_results,
                      f"{out}/fact", f"{out}/_checkpoint", ["race_id", "driver_id"], curated.FACT_ORDER,
-                     stored_schema)
+                     stored_schema, slices=MERGE_SLICES)
     await_all([q])
     stored = read_merged(spark, f"{out}/fact", stored_schema)
     return stored.withColumnRenamed("load_date_time", "refreshed_at").select(*curated.FACT_COLUMNS)
@@ -456,7 +460,8 @@ def upsert_dim_drivers(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "upsert_dim_drivers")
     stored_schema = flatten.race_drivers(spark.createDataFrame([], schemas.RAW_RACE)).schema
     q = merge_stream(spark, stream_table(spark, root, "race_payloads"), flatten.race_drivers,
-                     f"{out}/dim", f"{out}/_checkpoint", ["driver_id"], curated.DIM_ORDER, stored_schema)
+                     f"{out}/dim", f"{out}/_checkpoint", ["driver_id"], curated.DIM_ORDER, stored_schema,
+                     slices=MERGE_SLICES)
     await_all([q])
     return read_merged(spark, f"{out}/dim", stored_schema).select(*curated.DRIVER_COLUMNS)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import curated, lookup, summaries
+from pitwall.sources.tables import file_stream
 from pitwall.streaming.flows import (
     CHILDREN,
     await_all,
@@ -98,7 +99,7 @@ def run_incremental(spark: SparkSession, warehouse: str, landing: Callable[[], D
 
     # 2. Children: one flow each over the raw stream, each with its own progress.
     def raw_stream() -> DataFrame:
-        own = spark.readStream.schema(schemas.RAW_RACE).parquet(wh.table("raw_race"))
+        own = file_stream(spark).schema(schemas.RAW_RACE).parquet(wh.table("raw_race"))
         return own.unionByName(history()) if history is not None else own
 
     targets = {name: (wh.table(name), wh.checkpoint(name)) for name in CHILDREN}

@@ -104,7 +104,8 @@ def fetch_payloads(requests: DataFrame, base_url: str, transport: Transport | No
     """One fetched body (or error) per valid request; invalid requests are not sent."""
     valid = requests.where(is_valid_request()).select(
         F.col("request_id").cast("long"), "season", "round", request_url(base_url).alias("url"))
-    spread = valid.repartition(concurrency, "request_id")
+    # Requests for one race share a task, so their landed files get different names.
+    spread = valid.repartition(concurrency, "season", "round")
     return spread.mapInPandas(_fetch_partitions(transport or http_get, timeout), FETCHED)
 
 
@@ -116,7 +117,11 @@ def _land_partitions(landing_path: str):
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             paths, errors = [], []
-            for season, rnd, body in zip(pdf["season"], pdf["round"], pdf["body"]):
+            for season, rnd, body, reason in zip(pdf["season"], pdf["round"], pdf["body"], pdf["reason"]):
+                if reason is not None:
+                    paths.append(None)
+                    errors.append(reason)
+                    continue
                 try:
                     while True:
                         name = f"{season}_{rnd}_{int(time.time() * 1000)}.json"
@@ -144,13 +149,11 @@ def land_payloads(fetched: DataFrame, landing_path: str) -> DataFrame:
     """Write every fetched body that is a JSON object to a new file in the landing folder.
 
     Bodies that are not JSON objects are not landed and carry the reason."""
-    is_object = is_json_object("body")
-    ok = fetched.where(F.col("body").isNotNull() & is_object)
-    landed = ok.select("request_id", "season", "round", "body").mapInPandas(_land_partitions(landing_path), LANDED)
-    rejected = fetched.where(~(F.col("body").isNotNull() & is_object)).select(
-        "request_id", "season", "round", F.lit(None).cast("string").alias("landed_path"),
-        F.coalesce("error", F.lit("body is not a JSON object")).alias("error"))
-    return landed.unionByName(rejected)
+    usable = F.col("body").isNotNull() & is_json_object("body")
+    reason = F.when(~usable, F.coalesce("error", F.lit("body is not a JSON object")))
+    # One pass over the fetched rows: a second branch would send every request again.
+    return (fetched.select("request_id", "season", "round", "body", reason.alias("reason"))
+            .mapInPandas(_land_partitions(landing_path), LANDED))
 
 
 def backfill_requests(requests: DataFrame) -> DataFrame:

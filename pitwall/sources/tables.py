@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pitwall import schemas
@@ -34,6 +35,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes new files whatever their modification time.
+
+    Spark would skip files more than a week older than the newest one seen, such as files
+    restored or copied with their times kept."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table as a file stream: each new Parquet file under ``root`` named like the
@@ -43,7 +52,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType |
     if schema is None:
         schema = spark.read.parquet(table_path(root, name)).schema
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema)
+    reader = file_stream(spark).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):

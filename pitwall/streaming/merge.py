@@ -12,7 +12,9 @@ Each micro-batch:
 Per-batch cost follows the buckets a batch touches, not the table size. The merge is
 idempotent (the winner of a set of rows does not change when rows repeat), so a batch
 replayed after a failure at any step, including between staging and overwrite,
-produces the same table.
+produces the same table. An overwrite that stopped part way may have removed buckets
+already, so a replay that finds the complete staged result writes that again instead of
+merging anew. The number of buckets is stored beside the table and may not change.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pitwall.operators.latest import latest_by_key
 from pitwall.streaming.sinks import foreach_batch_stream, path_exists
@@ -55,11 +57,41 @@ def read_merged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def _discard(spark: SparkSession, stage: str) -> None:
+    """Remove a staged result, its marker first, so that a part of it never counts as complete."""
+    _remove(spark, f"{stage}/_SUCCESS")
+    _remove(spark, stage)
+
+
+def _replace_buckets(merged: DataFrame, path: str) -> None:
+    """Overwrite just the buckets of ``merged``; one writer task and file per bucket."""
+    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def _check_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Record the table's number of buckets on first use and refuse another one later."""
+    note = f"{path.rstrip('/')}_buckets"
+    if not path_exists(spark, f"{note}/_SUCCESS"):
+        spark.range(buckets, buckets + 1).write.mode("overwrite").parquet(note)
+    stored = spark.read.schema("id long").parquet(note).first()[0]
+    if stored != buckets:
+        raise ValueError(f"{path} is stored in {stored} buckets, not {buckets}")
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
                 order_by: Sequence[str], schema: StructType, buckets: int = 64,
                 staging: str | None = None) -> None:
     """Upsert one batch into the bucketed table at ``path``."""
     cols = [f.name for f in schema.fields]
+    with_bucket = StructType([*schema.fields, StructField(BUCKET, IntegerType())])
+    _check_buckets(spark, path, buckets)
+    # The merge reads the buckets it replaces, so it is staged before the overwrite.
+    stage = f"{staging or path.rstrip('/') + '_staging'}/batch_id={batch_id}"
+    if path_exists(spark, f"{stage}/_SUCCESS"):
+        _replace_buckets(spark.read.schema(with_bucket).parquet(stage), path)
+        _discard(spark, stage)
+        return
     rest = [F.col(c) for c in cols if c not in (*keys, *order_by)]
     tie = [F.xxhash64(*rest)] if rest else []
     incoming = latest_by_key(batch.select(*cols), keys, order_by, tie).withColumn(BUCKET, bucket_of(keys, buckets))
@@ -68,36 +100,37 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        stage = None
-        if path_exists(spark, path):
-            current = (spark.read.schema(schema).parquet(path)
+        staged = path_exists(spark, path)
+        if staged:
+            current = (spark.read.schema(with_bucket).parquet(path)
                        .where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET))
             merged = latest_by_key(current.unionByName(incoming), keys, order_by, tie)
-            # The merge reads the buckets it replaces, so it is staged before the overwrite.
-            stage = f"{staging or path.rstrip('/') + '_staging'}/batch_id={batch_id}"
             merged.write.mode("overwrite").parquet(stage)
-            merged = spark.read.parquet(stage)
+            merged = spark.read.schema(with_bucket).parquet(stage)
         else:
             merged = incoming
-        # One writer task per bucket: one file per bucket instead of one per task and bucket.
-        (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
-        if stage:
-            _remove(spark, stage)  # made by this call; a replay re-creates it
+        _replace_buckets(merged, path)
+        if staged:
+            _discard(spark, stage)  # made by this call
     finally:
         incoming.unpersist()
 
 
 def merge_stream(spark: SparkSession, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str,
                  checkpoint: str, keys: Sequence[str], order_by: Sequence[str], schema: StructType,
-                 available_now: bool = True, buckets: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, buckets: int | None = None,
+                 slices: int = 1) -> StreamingQuery:
     """Continuously upsert ``transform(batch)`` rows into the stored table at ``path``.
 
     ``buckets`` defaults to the session setting ``spark.pitwall.mergeBuckets`` (64). It must
-    stay the same for the life of a stored table."""
+    stay the same for the life of a stored table. A micro-batch is merged in ``slices`` parts, dealt
+    by a hash of the keys' rows, so that a long history in one file needs no more memory than a part."""
     buckets = buckets or configured_buckets(spark)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, transform(batch), batch_id, path, keys, order_by, schema, buckets=buckets)
+        rows = transform(batch)
+        for part in range(slices):
+            own = rows if slices == 1 else rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == part)
+            merge_batch(spark, own, batch_id * slices + part, path, keys, order_by, schema, buckets=buckets)
 
     return foreach_batch_stream(stream, checkpoint, handler, available_now=available_now)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pitwall.schemas import LANDED_FILE
+from pitwall.sources.tables import file_stream
 
 
 def read_file_records(spark: SparkSession, path: str, glob: str = "*", streaming: bool = True,
@@ -32,7 +32,7 @@ def read_file_records(spark: SparkSession, path: str, glob: str = "*", streaming
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -104,17 +104,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def landed_stream_schema() -> StructType:
-    return LANDED_FILE
-
-
 def read_json_stream(spark: SparkSession, path: str, schema: StructType, glob: str = "*.json",
                      multi_line: bool = False, mode: str = "PERMISSIVE", streaming: bool = True) -> DataFrame:
     """New JSON files of a folder parsed with a fixed schema, plus their path and modification time.
 
     One document per line by default (permissive: an unreadable line is an all-NULL row);
     ``multi_line`` reads each file as one document or array."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     df = (reader.schema(schema).option("pathGlobFilter", glob).option("multiLine", multi_line)
           .option("mode", mode).json(path))
     return df.select("*", F.col("_metadata.file_path").alias("file_path"),
@@ -127,17 +123,12 @@ def read_csv_stream(spark: SparkSession, path: str, schema: StructType, glob: st
 
     The header must name the schema's columns (``enforceSchema`` off), so a file with
     swapped or renamed columns fails the read instead of silently swapping values."""
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     df = (reader.schema(schema).option("header", True).option("enforceSchema", False)
           .option("pathGlobFilter", glob).csv(path))
     return df.select("*", F.col("_metadata.file_path").alias("file_path"))
 
 
-def with_load_time(df: DataFrame, name: str = "load_date_time", at=None) -> DataFrame:
-    """Stamp rows with the run's time (fixed once per micro-batch) or a given instant."""
-    return df.withColumn(name, F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
-
-
 def materialize(df: DataFrame, path: str) -> str:
     """Write a view's current result as a new complete snapshot folder under ``path``.
 
