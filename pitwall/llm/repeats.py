@@ -34,7 +34,8 @@ Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 EMPTY = np.zeros(0, np.uint8), np.zeros(1, np.int64)
-HELD_BYTES = 4 << 20
+# Comparing this much needs about 250 MB in a task.
+HELD_BYTES = 12 << 20
 PIECES = 2000
 
 
