@@ -22,6 +22,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Many small stores would otherwise reserve megabytes of log space each.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -75,9 +77,10 @@ def different_texts(docs: DataFrame, groups: DataFrame, digest_bits: int) -> Dat
     """Digests whose documents do not all have the text of the one that stays."""
     hits = groups.where("group_size > 1").select("digest", "keep_id")
     digest = F.substring(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256), 1, digest_bits // 4)
-    texts = (docs.select("doc_id", digest.alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
-             .join(hits, "digest"))
-    keepers = texts.where("doc_id <=> keep_id").select("keep_id", F.col("text").alias("kept_text"))
+    texts = stored(docs.select("doc_id", digest.alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
+                   .join(hits, "digest"), "repeated_texts")
+    keepers = texts.where("doc_id <=> keep_id").dropDuplicates(["digest"]).select(
+        "keep_id", F.col("text").alias("kept_text"))
     return (texts.join(keepers, texts.keep_id.eqNullSafe(keepers.keep_id)).where("text != kept_text")
             .select("digest").distinct())
 
