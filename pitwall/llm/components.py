@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from pitwall.llm.tables import stored
 
 
+SMALL_GRAPH = 200_000
+
+
+def _gathered(links: DataFrame) -> DataFrame:
+    """The links, in a single partition when they are few, which spares every later shuffle."""
+    return links.coalesce(1) if links.count() <= SMALL_GRAPH else links
+
+
 def _least_neighbour(links: DataFrame) -> DataFrame:
     """Every link (a, b) with ``least``, the smallest of a and all its neighbours."""
     least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -23,12 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     those of the start, and the number of steps grows with the logarithm of the longest path."""
     links = links.select("a", "b").where("a != b")
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = _gathered(links)
     while not links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .where("a != b").distinct())
         small = _least_neighbour(large)
-        links = stored(small.select(F.col("b").alias("a"), F.col("least").alias("b"))
-                       .unionByName(small.select("a", F.col("least").alias("b"))).where("a != b").distinct(), "links")
+        links = _gathered(stored(small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
+            small.select("a", F.col("least").alias("b"))).where("a != b").distinct(), "links"))
     nodes = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "id")
     return nodes.unionByName(nodes.select(F.col("component").alias("id"), "component").distinct())
