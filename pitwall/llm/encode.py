@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.llm.texts import text_chunks, word_spans
 from pitwall.llm.tokens import load_bytes
 
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 8 << 20
+ENCODE_WORDS = 4096  # the library's results are large; few of them exist at a time
 
 
 def _gather(values: np.ndarray, offsets: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,9 +59,11 @@ class WordEncoder:
         letters, bounds = _words(data, starts, ends)
         words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(letters))
         table = pc.dictionary_encode(words)
-        coded = [e.ids for e in self.tokenizer.encode_batch(table.dictionary.to_pylist(), add_special_tokens=False)]
-        own = np.concatenate([[0], np.cumsum([len(ids) for ids in coded])])
-        flat = np.fromiter((i for ids in coded for i in ids), np.uint32, own[-1])
+        lists = [np.array(e.ids, np.uint32) for first_word in range(0, len(table.dictionary), ENCODE_WORDS)
+                 for e in self.tokenizer.encode_batch_fast(
+                     table.dictionary.slice(first_word, ENCODE_WORDS).to_pylist(), add_special_tokens=False)]
+        own = np.concatenate([[0], np.cumsum([len(ids) for ids in lists])])
+        flat = np.concatenate(lists)
         ids, position = _gather(flat, own, table.indices.to_numpy())
         return ids, position[first]
 
@@ -90,6 +93,7 @@ def encode_documents(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id",
     shape = "ids_sha256 string, decoded_sha256 string" if digests_only else "ids array<int>, decoded string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         coder = WordEncoder(vocabulary)
         for part, data, offsets in text_chunks(batches, text_col, ENCODE_BYTES if digests_only else ENCODE_BYTES // 4):
             ids, first = coder.encode(data, offsets)
