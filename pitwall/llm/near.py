@@ -12,7 +12,9 @@ candidates out, and full shingle sets confirm the rest.
 Documents with equal sets are handled as one. The members of a band are compared with one
 of them first, and only members that are not connected after that with each other. Where
 those would still be many pairs, up to three more rounds compare with another member first,
-so a large group of copies costs a number of comparisons in proportion to its size.
+so a large group of copies costs a number of comparisons in proportion to its size. The lowest
+mantissa bits of all registers, 128 bits in all, travel with the members and rule out most
+dissimilar pairs of a band inside the join, before any pair is written or shuffled.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ REGISTERS = 128
 BAND = 4
 MANTISSA = 10
 STAR_ROUNDS = 3
-PAIRS_PER_MEMBER = 20
+PAIRS_PER_MEMBER = 100
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +86,7 @@ def sketches(found: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit digest of the shingle set, and the registers."""
+    """``doc_id``, ``n_shingles``, a 128-bit digest of the shingle set, the registers and their lowest bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches, "text"):
             found, first = shingles(data, offsets, size)
@@ -92,13 +94,16 @@ def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
             for seed in (3, 5):
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found * np.uint64(seed)))])
                 digest.append(pa.array(signed(total[first[1:]] - total[first[:-1]])))
-            registers = [r.tobytes() for r in sketches(found, first)]
-            yield pa.record_batch([part.column(0), pa.array(np.diff(first)), *digest, pa.array(registers, pa.binary())],
-                                  names=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
+            registers = sketches(found, first)
+            low = np.packbits((registers & 1).astype(bool), axis=1).view(np.int64)
+            yield pa.record_batch([part.column(0), pa.array(np.diff(first)), *digest,
+                                   pa.array([r.tobytes() for r in registers], pa.binary()),
+                                   pa.array(low[:, 0]), pa.array(low[:, 1])],
+                                  names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bits_a", "bits_b"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, set_a long, set_b long, registers binary")
+        run, f"doc_id {kind}, n_shingles long, set_a long, set_b long, registers binary, bits_a long, bits_b long")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -122,6 +127,14 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left == right).mean(axis=1) - chance) / (1 - chance)
 
 
+def most_differing_bits(percent: int) -> int:
+    """Differing lowest bits that a pair at the threshold stays below, but for six standard errors.
+
+    The bits of equal registers are equal, those of different registers differ in half of all cases."""
+    share = (1 - percent / 100) / 2
+    return int(REGISTERS * share + 6 * (REGISTERS * share * (1 - share)) ** 0.5)
+
+
 def likely_similar(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose estimated similarity is not five standard errors below the threshold."""
     share = percent / 100
@@ -169,24 +182,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     An empty table gives an empty result and further columns are not read."""
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     sketched = stored(sketch_documents(docs, shingle_words), "sketches")
+    repeated_ids = not sketched.groupBy("doc_id").count().where("count > 1").isEmpty()
+    one_per_id = (lambda rows: rows.dropDuplicates(["doc_id"])) if repeated_ids else (lambda rows: rows)
     classes = stored(sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
                      .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")), "equal_sets")
-    heads = (sketched.join(classes, (sketched.doc_id == classes["head"]) & (sketched.set_a == classes.set_a)
-                           & (sketched.set_b == classes.set_b), "left_semi").dropDuplicates(["doc_id"]))
-    bands = heads.select("doc_id", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band"),
-                         "registers").select("doc_id", "n_shingles", F.expr(
+    heads = stored(one_per_id(sketched.join(
+        classes.select(F.col("head").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi")), "heads")
+    bands = heads.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band"),
+                         "registers").select("doc_id", F.expr(
                              f"xxhash64(band, substring(registers, band * {2 * BAND} + 1, {2 * BAND}))").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(bands.join(shared.select("band", "centre"), "band"), "band_members")
+    shared = stored(bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").drop("n"), "shared_bands")
+    members = stored(bands.join(shared, "band").join(
+        heads.select("doc_id", "n_shingles", "bits_a", "bits_b"), "doc_id"), "band_members")
 
     pairs = members.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    near = stored(likely_similar(pairs, sketched, percent), "near_pairs")
-    involved = members.select("doc_id").distinct()
-    sets = stored(shingle_sets(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), shingle_words), "shingle_sets")
+    near = stored(likely_similar(stored(pairs, "pairs"), heads, percent), "near_pairs")
+    involved = stored(members.select("doc_id").distinct(), "involved")
+    sets = stored(shingle_sets(one_per_id(docs.join(involved, "doc_id")), shingle_words), "shingle_sets")
     links = stored(confirmed(near, sets, percent), "near_links")
     parts, tested = stored(connected_components(links), "components"), near
     for step in range(STAR_ROUNDS + 1):
-        placed = (members.select("band", "doc_id", "n_shingles").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        placed = (members.drop("centre").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.min_by("doc_id", F.xxhash64("doc_id", F.lit(step))).alias("centre"),
@@ -196,14 +213,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if not rows:
             break
         last = step == STAR_ROUNDS or all_pairs <= PAIRS_PER_MEMBER * rows
-        other = placed.select("band", F.col("doc_id").alias("a"), F.col("component").alias("other"),
-                              F.col("n_shingles").alias("size"))
-        if not last:
-            other = other.join(placed.select("band", F.col("centre").alias("a")).distinct(), ["band", "a"])
-        pairs = (placed.join(other, "band").where("component < other" if last else "component != other")
-                 .where(f"100 * least(size, n_shingles) >= {percent} * greatest(size, n_shingles)")  # else never similar
-                 .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
-        near = stored(likely_similar(pairs.join(tested, ["a", "b"], "left_anti"), sketched, percent), "near_pairs")
+        one, other = placed.alias("one"), (placed if last else placed.where("doc_id = centre")).alias("other")
+        pairs = (one.join(other, F.expr(f"""
+                     one.band = other.band and one.component {'<' if last else '!='} other.component
+                     and 100 * least(one.n_shingles, other.n_shingles) >= {percent} * greatest(one.n_shingles, other.n_shingles)
+                     and bit_count(one.bits_a ^ other.bits_a) + bit_count(one.bits_b ^ other.bits_b)
+                         <= {most_differing_bits(percent)}"""))
+                 .select(F.expr("least(one.doc_id, other.doc_id)").alias("a"),
+                         F.expr("greatest(one.doc_id, other.doc_id)").alias("b")).distinct())
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        near = stored(likely_similar(pairs, heads, percent), "near_pairs")
         more = stored(confirmed(near, sets, percent), "near_links")
         tested = tested.unionByName(near)
         if not more.isEmpty():
@@ -214,7 +233,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     classes = (classes.join(parts.withColumnRenamed("id", "head"), "head", "left")
                .select("set_a", "set_b", F.coalesce("component", "head").alias("component_id")))
-    found = (sketched.drop("registers").where("n_shingles > 0").join(classes, ["set_a", "set_b"])
+    found = (sketched.select("doc_id", "n_shingles", "set_a", "set_b").where("n_shingles > 0").join(classes, ["set_a", "set_b"])
              .select("doc_id", "n_shingles", "component_id"))
     alone = sketched.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.unionByName(alone).withColumn("kept", F.expr("doc_id = component_id"))

@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from pitwall.llm import encode, exact, mixing, near, neighbours, passages, rules, substrings, templates, tokens
+from pitwall.llm import components, encode, exact, mixing, near, neighbours, passages, rules, substrings, templates, tokens
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SHAPE = "doc_id long, text string, lang string, source string, n_chars long, size long, start int, score double"
@@ -186,3 +186,16 @@ def test_template_lines_are_dropped(spark, none):
     got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in templates.without_template_lines(docs).collect()}
     assert got == {i: (3, 1, f"{text}\n{text[::-1]}") for i, text in enumerate(own)} | {50: (0, 0, ""), 51: (0, 0, "")}
     assert templates.without_template_lines(none).count() == 0
+
+
+def test_components_in_one_task_and_in_steps(spark):
+    """A path, a ring, a star, a repeated link and a link of a node with itself, by both ways."""
+    links = [(i, i + 1) for i in range(10, 40)] + [(50 + i, 50 + (i + 1) % 7) for i in range(7)]
+    links += [(90, 60 + i) for i in range(9)] + [(90, 60), (99, 99)]
+    expected = ({i: 10 for i in range(10, 41)} | {i: 50 for i in range(50, 57)}
+                | {i: 60 for i in [*range(60, 69), 90]})
+    table = spark.createDataFrame(links, "a long, b long").repartition(3)
+    for small_graph in (1000, 0):
+        rows = components.connected_components(table, small_graph).collect()
+        assert len(rows) == len(expected) and {r.id: r.component for r in rows} == expected
+    assert components.connected_components(table.limit(0)).count() == 0
