@@ -11,10 +11,13 @@ candidates out, and full shingle sets confirm the rest.
 
 Documents with equal sets are handled as one. The members of a band are compared with one
 of them first, and only members that are not connected after that with each other. Where
-those would still be many pairs, up to three more rounds compare with another member first,
-so a large group of copies costs a number of comparisons in proportion to its size. The lowest
-mantissa bits of all registers, 128 bits in all, travel with the members and rule out most
-dissimilar pairs of a band inside the join, before any pair is written or shuffled.
+those would still be many pairs, up to three more rounds compare with another member first
+(as long as that finds links), so a large group of copies costs a number of comparisons in proportion to its size. The lowest
+four mantissa bits of all registers travel with the members, so the estimate is part of the
+join condition and dissimilar pairs are never written. So is a bound that never errs: a bitmap
+holds for every set which of 1024 cells have an odd number of its hashes, and two bitmaps
+differ in no more cells than the sets do in members. Of all bands that a pair shares only the
+first one yields it.
 """
 
 from __future__ import annotations
@@ -33,8 +36,12 @@ from pitwall.llm.texts import LOWER, SpanHash, mix, signed, text_chunks, word_sp
 REGISTERS = 128
 BAND = 4
 MANTISSA = 10
+LOW_BITS = 4
+PARITY_WORDS = 16
 STAR_ROUNDS = 3
 PAIRS_PER_MEMBER = 100
+LEAST_GAIN = 0.01
+FIRST_SHARED = "array_intersect(one.bands, other.bands)[0] = one.band"
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +92,27 @@ def sketches(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return compress(least)
 
 
+def low_bits(registers: np.ndarray) -> np.ndarray:
+    """The lowest mantissa bits of each row's registers: two integers hold one bit of all registers."""
+    planes = [np.packbits((registers >> bit & 1).astype(bool), axis=1).view(np.int64) for bit in range(LOW_BITS)]
+    return np.concatenate(planes, axis=1)
+
+
+def parities(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A bitmap per row: the cells that an odd number of the row's shingle hashes fall into."""
+    words = np.zeros((len(first) - 1) * PARITY_WORDS, np.uint64)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    cell = mix(found)
+    np.bitwise_xor.at(words, row * PARITY_WORDS + (cell >> np.uint64(6)).astype(np.int64) % PARITY_WORDS,
+                      np.uint64(1) << (cell & np.uint64(63)))
+    return signed(words).reshape(-1, PARITY_WORDS)
+
+
 def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit digest of the shingle set, the registers and their lowest bits."""
+    """``doc_id``, ``n_shingles``, a 128-bit digest of the shingle set, its bands, the registers' low bits and the parities."""
+    def lists(rows: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches, "text"):
             found, first = shingles(data, offsets, size)
@@ -95,15 +121,15 @@ def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found * np.uint64(seed)))])
                 digest.append(pa.array(signed(total[first[1:]] - total[first[:-1]])))
             registers = sketches(found, first)
-            low = np.packbits((registers & 1).astype(bool), axis=1).view(np.int64)
-            yield pa.record_batch([part.column(0), pa.array(np.diff(first)), *digest,
-                                   pa.array([r.tobytes() for r in registers], pa.binary()),
-                                   pa.array(low[:, 0]), pa.array(low[:, 1])],
-                                  names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bits_a", "bits_b"])
+            bands = signed(mix(registers.view(np.uint64) ^ OWN_HASH[:REGISTERS // BAND]))
+            yield pa.record_batch([part.column(0), pa.array(np.diff(first)), *digest, lists(bands), lists(low_bits(registers)),
+                                   lists(parities(found, first))],
+                                  names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, set_a long, set_b long, registers binary, bits_a long, bits_b long")
+        run, f"doc_id {kind}, n_shingles long, set_a long, set_b long, "
+             "bands array<long>, bits array<long>, parity array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -118,40 +144,22 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, shingles binary")
 
 
-def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Share of equal registers per row, corrected for registers that are equal by chance.
-
-    Two different minima of sets of like size have the same leading-zero count with probability
-    1/3, and then the same mantissa with probability 2 ** -MANTISSA."""
-    chance = 2.0 ** -MANTISSA / 3
-    return ((left == right).mean(axis=1) - chance) / (1 - chance)
-
-
-def most_differing_bits(percent: int) -> int:
-    """Differing lowest bits that a pair at the threshold stays below, but for six standard errors.
-
-    The bits of equal registers are equal, those of different registers differ in half of all cases."""
-    share = (1 - percent / 100) / 2
-    return int(REGISTERS * share + 6 * (REGISTERS * share * (1 - share)) ** 0.5)
-
+def likely_similar(percent: int) -> str:
+    """Join condition on the rows ``one`` and ``other``: their sets can reach the threshold.
 
-def likely_similar(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose estimated similarity is not five standard errors below the threshold."""
-    share = percent / 100
+    The sizes have to allow it, and the estimated similarity must not be five standard errors below it.
+    Low bits of registers with different minima are equal by chance once in 2 ** LOW_BITS cases; the
+    share of equal registers expected at the threshold is corrected for that. Sets at the threshold differ
+    in at most (1 - t) / (1 + t) of their summed sizes, which their parities cannot exceed."""
+    share = percent / 100 + (1 - percent / 100) / 2 ** LOW_BITS
     floor = share - 5 * (share * (1 - share) / REGISTERS) ** 0.5
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                               for c in ("left", "right"))
-                near = pa.array(estimated_similarity(left, right) >= floor)
-                yield batch.select(["a", "b"]).filter(near)
-
-    side = lambda id_name, name: sketched.select(F.col("doc_id").alias(id_name), F.col("registers").alias(name))
-    kind = pairs.schema["a"].dataType.simpleString()
-    return (pairs.join(side("a", "left"), "a").join(side("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInArrow(run, f"a {kind}, b {kind}"))
+    differing = " + ".join(
+        "bit_count(" + " | ".join(f"(one.bits[{i}] ^ other.bits[{i}])" for i in range(half, 2 * LOW_BITS, 2)) + ")"
+        for half in (0, 1))
+    odd = " + ".join(f"bit_count(one.parity[{i}] ^ other.parity[{i}])" for i in range(PARITY_WORDS))
+    return (f"100 * least(one.n_shingles, other.n_shingles) >= {percent} * greatest(one.n_shingles, other.n_shingles)"
+            f" and {differing} <= {int(REGISTERS * (1 - floor))}"
+            f" and {100 + percent} * ({odd}) <= {100 - percent} * (one.n_shingles + other.n_shingles)")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,24 +192,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketched = stored(sketch_documents(docs, shingle_words), "sketches")
     repeated_ids = not sketched.groupBy("doc_id").count().where("count > 1").isEmpty()
     one_per_id = (lambda rows: rows.dropDuplicates(["doc_id"])) if repeated_ids else (lambda rows: rows)
-    classes = stored(sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
-                     .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")), "equal_sets")
-    heads = stored(one_per_id(sketched.join(
-        classes.select(F.col("head").alias("doc_id"), "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi")), "heads")
-    bands = heads.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1))).alias("band"),
-                         "registers").select("doc_id", F.expr(
-                             f"xxhash64(band, substring(registers, band * {2 * BAND} + 1, {2 * BAND}))").alias("band"))
-    shared = stored(bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n"))
-                    .where("n > 1").drop("n"), "shared_bands")
-    members = stored(bands.join(shared, "band").join(
-        heads.select("doc_id", "n_shingles", "bits_a", "bits_b"), "doc_id"), "band_members")
-
-    pairs = members.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    near = stored(likely_similar(stored(pairs, "pairs"), heads, percent), "near_pairs")
-    involved = stored(members.select("doc_id").distinct(), "involved")
-    sets = stored(shingle_sets(one_per_id(docs.join(involved, "doc_id")), shingle_words), "shingle_sets")
-    links = stored(confirmed(near, sets, percent), "near_links")
-    parts, tested = stored(connected_components(links), "components"), near
+    classes = stored(sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits", "parity"))), "equal_sets")
+    heads = one_per_id(classes).drop("set_a", "set_b")
+    bands = heads.select("doc_id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(bands.join(shared.drop("n"), "band").join(heads, "doc_id"), "band_members")
+    sets = stored(shingle_sets(one_per_id(docs.join(members.select("doc_id").distinct(), "doc_id")), shingle_words),
+                  "shingle_sets")
+
+    def linked(one: DataFrame, other: DataFrame, condition: str) -> DataFrame:
+        """The confirmed links between rows of one band that meet the condition."""
+        pairs = (one.alias("one").join(other.alias("other"), F.expr(
+                     f"one.band = other.band and {condition} and {likely_similar(percent)}"))
+                 .select(F.expr("least(one.doc_id, other.doc_id)").alias("a"),
+                         F.expr("greatest(one.doc_id, other.doc_id)").alias("b")))
+        return stored(confirmed(pairs if FIRST_SHARED in condition else pairs.distinct(), sets, percent), "near_links")
+
+    links = linked(members, members.where("doc_id = centre"), "one.doc_id != other.doc_id")
+    parts, found = stored(connected_components(links), "components"), links.count()
     for step in range(STAR_ROUNDS + 1):
         placed = (members.drop("centre").join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
@@ -212,27 +221,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         rows, all_pairs = placed.agg(F.count(F.lit(1)), F.sum("n")).first()
         if not rows:
             break
-        last = step == STAR_ROUNDS or all_pairs <= PAIRS_PER_MEMBER * rows
-        one, other = placed.alias("one"), (placed if last else placed.where("doc_id = centre")).alias("other")
-        pairs = (one.join(other, F.expr(f"""
-                     one.band = other.band and one.component {'<' if last else '!='} other.component
-                     and 100 * least(one.n_shingles, other.n_shingles) >= {percent} * greatest(one.n_shingles, other.n_shingles)
-                     and bit_count(one.bits_a ^ other.bits_a) + bit_count(one.bits_b ^ other.bits_b)
-                         <= {most_differing_bits(percent)}"""))
-                 .select(F.expr("least(one.doc_id, other.doc_id)").alias("a"),
-                         F.expr("greatest(one.doc_id, other.doc_id)").alias("b")).distinct())
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        near = stored(likely_similar(pairs, heads, percent), "near_pairs")
-        more = stored(confirmed(near, sets, percent), "near_links")
-        tested = tested.unionByName(near)
-        if not more.isEmpty():
+        last = step == STAR_ROUNDS or all_pairs <= PAIRS_PER_MEMBER * rows or found < rows * LEAST_GAIN
+        more = (linked(placed, placed, f"one.component < other.component and {FIRST_SHARED}") if last else
+                linked(placed, placed.where("doc_id = centre"), "one.component != other.component"))
+        found = more.count()
+        if found:
             links = links.unionByName(more)
             parts = stored(connected_components(links), "components")
         if last:
             break
 
-    classes = (classes.join(parts.withColumnRenamed("id", "head"), "head", "left")
-               .select("set_a", "set_b", F.coalesce("component", "head").alias("component_id")))
+    classes = (classes.select("set_a", "set_b", F.col("doc_id").alias("id")).join(parts, "id", "left")
+               .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
     found = (sketched.select("doc_id", "n_shingles", "set_a", "set_b").where("n_shingles > 0").join(classes, ["set_a", "set_b"])
              .select("doc_id", "n_shingles", "component_id"))
     alone = sketched.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
