@@ -111,6 +111,19 @@ def test_near_duplicates(docs, none):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_parities_differ_in_no_more_cells_than_the_sets():
+    found = np.random.default_rng(3).integers(0, 1 << 63, 3000).astype(np.uint64)
+    first = np.array([0, 0, 900, 3000])
+    sets = [set(found[a:b].tolist()) for a, b in zip(first[:-1], first[1:], strict=True)]
+    maps = near.parities(found, first)
+    for i in range(3):
+        for k in range(3):
+            cells = sum(bin(int(x) & (1 << 64) - 1).count("1") for x in maps[i] ^ maps[k])
+            assert cells <= len(sets[i] ^ sets[k]) and (i != k or cells == 0)
+    one_changed = near.parities(np.append(found[:899], np.uint64(7)), np.array([0, 900]))
+    assert sum(bin(int(x) & (1 << 64) - 1).count("1") for x in one_changed[0] ^ maps[1]) in (0, 2)
+
+
 def test_token_counts_equal_the_library(docs, none):
     import sentencepiece
 
