@@ -1,8 +1,10 @@
 """Command line: ``python -m pitwall`` or ``spark-submit pitwall/__main__.py``.
 
+    fetch    fetch one race, or every request of a stored table, into the landing folder
     validate dry run: build every flow and view and check schemas, reading and writing nothing
     run      one scheduled run over a landing folder and a lookup folder
     refresh  full refresh of some or all datasets, then a run
+    sql      a SELECT over the stored datasets, each under its own name
     job      one named job over a folder of stored input tables, written as Parquet
 """
 
@@ -11,9 +13,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from pitwall.plans import jobs, pipeline
 from pitwall.session import build_session
-from pitwall.schemas import LANDED_FILE, LOOKUP_FILE
+from pitwall.schemas import FETCH_REQUEST, LANDED_FILE, LOOKUP_FILE
+from pitwall.sources import fetch
 from pitwall.streaming.sinks import path_exists, read_file_records
 
 
@@ -22,6 +28,17 @@ def _job_names() -> list[str]:
                   if not n.startswith("_") and list(inspect.signature(f).parameters) == ["spark", "root"])
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetches and lands the requested races; one row per outcome with the number of requests."""
+    if args.requests:
+        requests = spark.read.schema(FETCH_REQUEST).parquet(args.requests)
+    else:
+        requests = spark.createDataFrame([(1, args.season, args.round)], "request_id long, season string, round string")
+    landed = fetch.land_payloads(fetch.fetch_payloads(requests, args.base_url), args.landing)
+    # Grouping runs every task once; showing rows directly would send only the first requests.
+    return landed.groupBy(F.coalesce("error", F.lit("landed")).alias("outcome")).count()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitwall")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
@@ -34,16 +51,40 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--base-url", required=True, help="results API base URL, for lineage")
         if name == "refresh":
             p.add_argument("datasets", nargs="*", help=f"any of {', '.join(pipeline.DATASETS)}; all when empty")
+    f = sub.add_parser("fetch")
+    f.add_argument("--season")
+    f.add_argument("--round")
+    f.add_argument("--requests", help="Parquet table of requests (request_id, season, round) instead of one race")
+    f.add_argument("--landing", required=True, help="folder to write the payload files to")
+    f.add_argument("--base-url", required=True, help="results API base URL")
+    q = sub.add_parser("sql")
+    q.add_argument("query")
+    q.add_argument("--warehouse", required=True)
+    q.add_argument("--out", help="where to write the result as Parquet; without it the first rows are shown")
     j = sub.add_parser("job")
     j.add_argument("name", choices=_job_names())
     j.add_argument("--root", required=True, help="folder holding {table}.parquet inputs")
     j.add_argument("--out", required=True, help="where to write the result as Parquet")
     args = parser.parse_args(argv)
+    if args.command == "fetch" and not args.requests and not (args.season and args.round):
+        parser.error("fetch needs --season and --round, or --requests")
 
     spark = build_session(app=f"pitwall-{args.command}", master=args.master)
     if args.command == "job":
         getattr(jobs, args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
         return
+    if args.command == "fetch":
+        _fetch(spark, args).show(truncate=False)
+        return
+    if args.command == "sql":
+        pipeline.register_datasets(spark, args.warehouse)
+        result = spark.sql(args.query)
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        else:
+            result.show(truncate=False)
+        return
+
     def records(path: str, glob: str, body_col: str, schema):
         # A dry run neither creates a missing folder nor fails on it: it checks the flows
         # against an empty set of file records instead.

@@ -173,6 +173,13 @@ def validate(spark: SparkSession, landing: Callable[[], DataFrame], lookup_files
     return out
 
 
+def register_datasets(spark: SparkSession, warehouse: str) -> None:
+    """Make the current state of every dataset a temporary view of its name, for use in SQL."""
+    wh = Warehouse(spark, warehouse)
+    for name in DATASETS:
+        (wh.read_view(name) if name in VIEWS else wh.read_stream_table(name)).createOrReplaceTempView(name)
+
+
 def dataset_counts(wh: Warehouse) -> DataFrame:
     """Row count and generation of every dataset's current state, as one lazy plan
     (a union of per-dataset aggregates that Spark runs when the result is used)."""
