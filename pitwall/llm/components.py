@@ -20,6 +20,14 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every larger end a of the distinct links (a, b) has one link and is the smaller end of none."""
+    ends = links.select("a", F.lit(1).alias("larger"), F.lit(0).alias("smaller")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("larger"), F.lit(1).alias("smaller")))
+    return (ends.groupBy("a").agg(F.sum("larger").alias("larger"), F.max("smaller").alias("smaller"))
+            .where("larger > 0 and larger + smaller > 1").isEmpty())
+
+
 def _small_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Components of all links of one task: labels sink to the smallest one over links and over labels."""
     batches = [batch for batch in batches if batch.num_rows]
@@ -43,15 +51,15 @@ def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
 
     Up to ``small_graph`` links are handled in one task, which spares many small shuffles. More
     links are contracted in steps that alternate until every node is linked to its component's smallest one only
-    (a star, in which no node is both a larger and a smaller end): every node passes the smallest node of
-    its neighbourhood to its larger neighbours, then to its smaller ones. Links never outnumber
+    (a star, in which every larger end has one link and is nowhere a smaller end): every node passes the
+    smallest node of its neighbourhood to its larger neighbours, then to its smaller ones. Links never outnumber
     those of the start, and the number of steps grows with the logarithm of the longest path."""
     links = links.select("a", "b").where("a != b")
     kind = links.schema["a"].dataType.simpleString()
     if links.count() <= small_graph:
         return links.coalesce(1).mapInArrow(_small_components, f"id {kind}, component {kind}")
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    while not links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi").isEmpty():
+    while not _only_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .where("a != b").distinct())

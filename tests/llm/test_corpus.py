@@ -212,3 +212,11 @@ def test_components_in_one_task_and_in_steps(spark):
         rows = components.connected_components(table, small_graph).collect()
         assert len(rows) == len(expected) and {r.id: r.component for r in rows} == expected
     assert components.connected_components(table.limit(0)).count() == 0
+
+
+def test_components_of_nodes_with_two_smaller_neighbours(spark):
+    """No node is both a larger and a smaller end here, yet the links are no stars."""
+    table = spark.createDataFrame([(4, 1), (4, 3), (5, 3), (5, 2)], "a long, b long")
+    for small_graph in (1000, 0):
+        rows = components.connected_components(table, small_graph).collect()
+        assert sorted((r.id, r.component) for r in rows) == [(i, 1) for i in range(1, 6)]
