@@ -201,6 +201,22 @@ def test_template_lines_are_dropped(spark, none):
     assert templates.without_template_lines(none).count() == 0
 
 
+def test_template_lines_among_other_lines_with_the_same_opening(spark):
+    """Made-up lines: two repeated ones and a template share their leaf with more lines that are all different."""
+    def opening(i: int) -> str:
+        return "It was a " + " ".join(f"{w}{'abcdefghijklmnopqrst'[i]}" for w in ("k", "l", "m", "n", "o", "p"))
+
+    repeated = ["It was a gift from all readers of ours", "It was a pleasure to see you here today"]
+    texts = [[opening(i), f"It was a {VOCABULARY[i]}xx", f"{i} {i + 70} {i * 3}.5 {i}1", f"Year {i} {i}2 {i}3 {i}4"] for i in range(20)]
+    for i in range(6):
+        texts[i] += [repeated[0]]
+        texts[i + 6] += [repeated[1]]
+        texts[i + 12] += [f"It was a letter sent by {VOCABULARY[i]}yy to us"]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = templates.without_template_lines(docs).collect()
+    assert {r.doc_id: r.kept_text.rstrip("\n") for r in rows} == {i: "\n".join(t[:4]) for i, t in enumerate(texts)}
+
+
 def test_components_in_one_task_and_in_steps(spark):
     """A path, a ring, a star, a repeated link and a link of a node with itself, by both ways."""
     links = [(i, i + 1) for i in range(10, 40)] + [(50 + i, 50 + (i + 1) % 7) for i in range(7)]
