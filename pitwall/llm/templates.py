@@ -160,7 +160,7 @@ def dropped_forms(docs: DataFrame, least_documents: int, least_tokens: int) -> D
     return found.join(gone, "form").groupBy("doc_id").agg(F.collect_set("form").alias("forms"))
 
 
-def without_template_lines(docs: DataFrame, least_documents: int = 5, least_tokens: int = 4) -> DataFrame:
+def without_template_lines(docs: DataFrame, least_documents: int = 5, least_tokens: int = 1) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``n_dropped`` and ``kept_text``.
 
     Lines of templates found in at least ``least_documents`` documents are dropped; lines of fewer

@@ -209,8 +209,8 @@ def test_template_lines_among_other_lines_with_the_same_opening(spark):
     repeated = ["It was a gift from all readers of ours", "It was a pleasure to see you here today"]
     texts = [[opening(i), f"It was a {VOCABULARY[i]}xx", f"{i} {i + 70} {i * 3}.5 {i}1", f"Year {i} {i}2 {i}3 {i}4"] for i in range(20)]
     for i in range(6):
-        texts[i] += [repeated[0]]
-        texts[i + 6] += [repeated[1]]
+        texts[i] += [repeated[0], "Read more", "Next"]
+        texts[i + 6] += [repeated[1], f"Page {i}"]
         texts[i + 12] += [f"It was a letter sent by {VOCABULARY[i]}yy to us"]
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = templates.without_template_lines(docs).collect()
