@@ -48,7 +48,8 @@ def later_copies(docs: DataFrame) -> DataFrame:
     parts = F.when(F.col("hash").isin(hot), HOT_PARTS).otherwise(1)
     part = F.pmod(F.hash("doc_id"), parts).alias("part")
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
-    repeated = counts.where("copies > 1").select("hash", every_part)
+    # Sorted and merged whatever its size, so that the work grows in step with the texts.
+    repeated = counts.where("copies > 1").select("hash", every_part).hint("merge")
     copies = stored(rows.withColumn("part", part).join(repeated, ["hash", "part"]), "text_copies")
     first = (copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"))
              .select("hash", every_part, F.col("text").alias("same_text"), "first_id"))
