@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import is_json_object, is_json_value, strict_date, utc_day
 from pitwall.operators.flatten import element_count
+from pitwall.operators.ingest import request_lineage
 from pitwall.operators.latest import latest_by_key
 from pitwall.schemas import PAYLOAD_FIELDS
 
@@ -162,27 +163,16 @@ def late_loaded_races(raw: DataFrame) -> DataFrame:
             .select("file_path", "load_date_time", "r.race_id", "r.race_date", "r.newest_prior_race_date"))
 
 
-def lineage_from_path(raw: DataFrame, base_url: Column | str) -> DataFrame:
-    """Requested season, round and URL derived from the landed file name, and disagreement flags."""
-    name = F.regexp_extract("file_path", r"([^/]*)$", 1)
-    pattern = r"^([^_/]+)_([^_/]+)_([0-9]+)\.json$"
-    ok = name.rlike(pattern)
-    season = F.when(ok, F.regexp_extract(name, pattern, 1))
-    rnd = F.when(ok, F.regexp_extract(name, pattern, 2))
-    rows = raw.select("file_path", "load_date_time", "season_requested", "round_requested").dropDuplicates(
-        ["file_path", "load_date_time"])
-    out = rows.select(
-        "file_path", "load_date_time", season.alias("path_season"), rnd.alias("path_round"),
-        "season_requested", "round_requested")
-    base = F.lit(base_url.rstrip("/")) if isinstance(base_url, str) else base_url
-    url = F.concat(base, F.lit("/"), "path_season", F.lit("/"), "path_round", F.lit("/race"))
-    mismatch = F.when(
-        F.col("path_season").isNotNull(),
-        ~(F.col("path_season").eqNullSafe(F.col("season_requested"))
-          & F.col("path_round").eqNullSafe(F.col("round_requested"))))
-    return out.select("file_path", "load_date_time", "path_season", "path_round",
-                      F.when(F.col("path_season").isNotNull(), url).alias("path_source_url"),
-                      mismatch.alias("mismatch"))
+def lineage_from_path(raw: DataFrame, base_url: str) -> DataFrame:
+    """Requested season, round and URL derived from the landed file name, and disagreement flags.
+
+    Rows stored under one file and load time count as one; any of them that disagrees sets the flag."""
+    url, season, rnd = request_lineage(base_url)
+    agrees = season.eqNullSafe(F.col("season_requested")) & rnd.eqNullSafe(F.col("round_requested"))
+    # Everything but the flag follows from the file name, so one aggregate is all that is shuffled.
+    rows = raw.groupBy("file_path", "load_date_time").agg(F.max(~agrees).alias("differs"))
+    return rows.select("file_path", "load_date_time", season.alias("path_season"), rnd.alias("path_round"),
+                       url.alias("path_source_url"), F.when(season.isNotNull(), F.col("differs")).alias("mismatch"))
 
 
 def quarantine_reason() -> Column:

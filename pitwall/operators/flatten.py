@@ -10,6 +10,8 @@ later layers can order loads totally.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def unnest(df: DataFrame, array_col: str, alias: str, index: str | None = None)
     return df.select(*parent, F.explode(F.col(array_col)).alias(alias))
 
 
-def _unnest_results(raw: DataFrame, fields: dict[str, str], *extra: Column) -> DataFrame:
+def _unnest_results(raw: DataFrame, fields: dict[str, str], *extra: Column | str) -> DataFrame:
     """posexplode of races.results: a NULL or empty array yields no row.
 
     Only the named element fields are taken, each as a parallel array
@@ -78,8 +80,10 @@ def _unnest_results(raw: DataFrame, fields: dict[str, str], *extra: Column) -> D
     )
 
 
-def race_results(raw: DataFrame) -> DataFrame:
-    """One typed row per result element with race header and first circuit id."""
+def race_results(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One typed row per result element with race header and first circuit id.
+
+    ``carry`` names further columns of ``raw`` to keep after the usual ones, here and below."""
     rows = _unnest_results(
         raw,
         {"driver_id": "driver.driverId", "team_id": "team.teamId", "grid": "grid", "position": "position",
@@ -91,6 +95,7 @@ def race_results(raw: DataFrame) -> DataFrame:
         int_or_null("races.round").alias("race_round"),
         _race_date(),
         F.col("races.time").alias("race_time"),
+        *carry,
     )
     return rows.select(
         "season_year", "race_id",
@@ -103,16 +108,16 @@ def race_results(raw: DataFrame) -> DataFrame:
         F.col("r.fast_lap").alias("driver_race_fast_lap"),
         F.col("r.gap").alias("driver_race_gap_with_win_time"),
         F.col("result_index").cast("int").alias("result_index"),
-        *LINEAGE,
+        *LINEAGE, *carry,
     )
 
 
-def race_drivers(raw: DataFrame) -> DataFrame:
+def race_drivers(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One driver row per result element (not deduplicated), birthday parsed from either layout."""
     fields = {"driver_id": "driver.driverId", "name": "driver.name", "surname": "driver.surname",
               "shortname": "driver.shortName", "nationality": "driver.nationality", "birthday": "driver.birthday",
               "number": "driver.number"}
-    rows = _unnest_results(raw, fields, _race_date())
+    rows = _unnest_results(raw, fields, _race_date(), *carry)
     return rows.select(
         F.col("r.driver_id").alias("driver_id"),
         F.col("r.name").alias("name"),
@@ -123,16 +128,16 @@ def race_drivers(raw: DataFrame) -> DataFrame:
         F.col("r.number").try_cast("int").alias("number"),
         "race_date",
         F.col("result_index").cast("int").alias("result_index"),
-        *LINEAGE,
+        *LINEAGE, *carry,
     )
 
 
-def race_teams(raw: DataFrame) -> DataFrame:
+def race_teams(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One team row per result element (not deduplicated), with the feed's names normalised."""
     fields = {"team_id": "team.teamId", "name": "team.teamName", "nationality": "team.nationality",
               "first": "team.firstAppareance", "cc": "team.constructorsChampionships",
               "dc": "team.driversChampionships"}
-    rows = _unnest_results(raw, fields, _race_date())
+    rows = _unnest_results(raw, fields, _race_date(), *carry)
     return rows.select(
         F.col("r.team_id").alias("team_id"),
         F.col("r.name").alias("name"),
@@ -142,11 +147,11 @@ def race_teams(raw: DataFrame) -> DataFrame:
         F.col("r.dc").try_cast("int").alias("drivers_championships"),
         "race_date",
         F.col("result_index").cast("int").alias("result_index"),
-        *LINEAGE,
+        *LINEAGE, *carry,
     )
 
 
-def race_circuits(raw: DataFrame) -> DataFrame:
+def race_circuits(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One circuit row per payload row from the first circuit element, also without results."""
     c = _first_circuit()
     return raw.select(
@@ -162,7 +167,7 @@ def race_circuits(raw: DataFrame) -> DataFrame:
         c.getField("fastestLapTeamId").alias("fastest_lap_team_id"),
         c.getField("fastestLapYear").try_cast("int").alias("fastest_lap_year"),
         _race_date(),
-        *_lineage(),
+        *_lineage(), *carry,
     )
 
 
@@ -211,29 +216,30 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     shuffled for counting."""
     no_index = F.lit(None).cast("int")
     rnd, date = F.col("races.round"), F.col("races.date")
-    corners = _first_circuit().getField("corners")
+
+    def beyond_int(index: Column, field: str, value: Column) -> Column:
+        return _failure(index, field, value, _long_out_of_int(value))
+
     race_level = F.array(
         _failure(no_index, "round", rnd, rnd.isNotNull() & ~is_int_text(rnd)),
         _failure(no_index, "date", date, date.isNotNull() & strict_date(date).isNull()),
-        _failure(no_index, "corners", corners, _long_out_of_int(corners)),
+        beyond_int(no_index, "season", F.col("season")),
+        *[beyond_int(no_index, f, _first_circuit().getField(f))
+          for f in ("corners", "firstParticipationYear", "fastestLapYear")],
     )
+    numbers = {"number": "driver", "constructorsChampionships": "team", "driversChampionships": "team",
+               "firstAppareance": "team"}
 
     def per_result(r: Column, i: Column) -> Column:
-        pos, num, cc, dc = (r.getField(f) for f in ("position", "number", "cc", "dc"))
+        pos = r.getField("position")
         return F.array(
             _failure(i, "position", pos, pos.isNotNull() & ~is_decimal_text(pos)),
-            _failure(i, "number", num, _long_out_of_int(num)),
-            _failure(i, "constructorsChampionships", cc, _long_out_of_int(cc)),
-            _failure(i, "driversChampionships", dc, _long_out_of_int(dc)),
+            *[beyond_int(i, f, r.getField(f)) for f in numbers],
         )
 
     # Parallel arrays of just the checked fields keep the Parquet read narrow.
-    results = F.arrays_zip(
-        F.col("races.results.position").alias("position"),
-        F.col("races.results.driver.number").alias("number"),
-        F.col("races.results.team.constructorsChampionships").alias("cc"),
-        F.col("races.results.team.driversChampionships").alias("dc"),
-    )
+    results = F.arrays_zip(F.col("races.results.position").alias("position"),
+                           *[F.col(f"races.results.{part}.{f}").alias(f) for f, part in numbers.items()])
     result_level = F.flatten(F.transform(F.coalesce(results, F.array()), per_result))
     candidates = F.filter(F.concat(race_level, result_level), lambda x: x.getField("failed"))
     rows = raw.select("file_path", "load_date_time", F.explode(candidates).alias("f"))

@@ -36,40 +36,58 @@ def _names(dim: DataFrame, key: str, name_as: str) -> DataFrame:
     return dim.where(F.col(key).isNotNull()).select(key, F.col("name").alias(name_as))
 
 
+def _stamp(refreshed_at: Column | None) -> Column:
+    return (refreshed_at if refreshed_at is not None else F.current_timestamp()).alias("refreshed_at")
+
+
+def driver_measures(fact: DataFrame, compat: bool = False) -> DataFrame:
+    """Results of each (season, driver, team) in numbers, still without names."""
+    best = (F.min("driver_race_final_position") if compat else F.min("pos").cast("int"))
+    return (with_pos(fact)
+            .where(F.col("driver_id").isNotNull() & F.col("team_id").isNotNull())
+            .groupBy("season_year", "driver_id", "team_id")
+            .agg(*_measures(distinct_races=False),
+                 F.avg("pos").alias("avg_finish_position"),
+                 best.alias("best_finish_position")))
+
+
+def named_driver_summary(measures: DataFrame, drivers: DataFrame, teams: DataFrame,
+                         refreshed_at: Column | None = None) -> DataFrame:
+    """Driver measures with the current names of driver and team."""
+    out = (measures.join(_names(drivers, "driver_id", "driver_name"), "driver_id", "inner")
+           .join(_names(teams, "team_id", "team_name"), "team_id", "inner"))
+    return out.select(
+        "season_year", "driver_id", "driver_name", "team_id", "team_name", "races_entered", "wins",
+        "podiums", "total_points", "avg_finish_position", "best_finish_position", _stamp(refreshed_at))
+
+
 def driver_summary(fact: DataFrame, drivers: DataFrame, teams: DataFrame, refreshed_at: Column | None = None,
                    compat: bool = False) -> DataFrame:
     """Per (season, driver, team): races, wins, podiums, points, average and best position.
 
     With ``compat`` the best position is the text minimum of the position strings, as
     stored outputs computed it, for comparison with them (so finishes 2 and 10 give '10')."""
-    best = (F.min("driver_race_final_position") if compat else F.min("pos").cast("int"))
-    agg = (with_pos(fact)
-           .where(F.col("driver_id").isNotNull() & F.col("team_id").isNotNull())
-           .groupBy("season_year", "driver_id", "team_id")
-           .agg(*_measures(distinct_races=False),
-                F.avg("pos").alias("avg_finish_position"),
-                best.alias("best_finish_position")))
-    out = (agg.join(_names(drivers, "driver_id", "driver_name"), "driver_id", "inner")
-              .join(_names(teams, "team_id", "team_name"), "team_id", "inner"))
-    return out.select(
-        "season_year", "driver_id", "driver_name", "team_id", "team_name", "races_entered", "wins",
-        "podiums", "total_points", "avg_finish_position", "best_finish_position",
-        (refreshed_at if refreshed_at is not None else F.current_timestamp()).alias("refreshed_at"),
-    )
+    return named_driver_summary(driver_measures(fact, compat), drivers, teams, refreshed_at)
+
+
+def team_measures(fact: DataFrame) -> DataFrame:
+    """Results of each team in numbers, still without its name."""
+    return (with_pos(fact).where(F.col("team_id").isNotNull())
+            .groupBy("team_id")
+            .agg(*_measures(distinct_races=True), F.count_distinct("driver_id").alias("drivers_used")))
+
+
+def named_team_summary(measures: DataFrame, teams: DataFrame, refreshed_at: Column | None = None) -> DataFrame:
+    """Team measures with the team's current name."""
+    return measures.join(_names(teams, "team_id", "team_name"), "team_id", "inner").select(
+        "team_id", "team_name", "races_entered", "wins", "podiums", "total_points", "drivers_used", _stamp(refreshed_at))
 
 
 def team_summary(fact: DataFrame, teams: DataFrame, refreshed_at: Column | None = None) -> DataFrame:
     """Per team over all seasons: races, wins, podiums, points and distinct drivers used.
 
     A result with no driver id still counts for its team; two cars on one podium count twice."""
-    agg = (with_pos(fact).where(F.col("team_id").isNotNull())
-           .groupBy("team_id")
-           .agg(*_measures(distinct_races=True), F.count_distinct("driver_id").alias("drivers_used")))
-    out = agg.join(_names(teams, "team_id", "team_name"), "team_id", "inner")
-    return out.select(
-        "team_id", "team_name", "races_entered", "wins", "podiums", "total_points", "drivers_used",
-        (refreshed_at if refreshed_at is not None else F.current_timestamp()).alias("refreshed_at"),
-    )
+    return named_team_summary(team_measures(fact), teams, refreshed_at)
 
 
 def team_season_summary(fact: DataFrame, teams: DataFrame) -> DataFrame:
@@ -95,21 +113,27 @@ def driver_career_summary(fact: DataFrame, drivers: DataFrame) -> DataFrame:
                       "total_points", "teams", "best_finish_position")
 
 
-def circuit_summary(fact: DataFrame, circuits: DataFrame, refreshed_at: Column | None = None) -> DataFrame:
-    """Per circuit with results: track type, races held, first and last race date, lap record."""
-    agg = (fact.where(F.col("circuit_id").isNotNull())
-           .groupBy("circuit_id")
-           .agg(F.count_distinct("race_id").alias("total_races_held"),
-                F.min("race_date").alias("first_race_date"),
-                F.max("race_date").alias("last_race_date")))
+def circuit_measures(fact: DataFrame) -> DataFrame:
+    """Races held at each circuit, still without the circuit's attributes."""
+    return (fact.where(F.col("circuit_id").isNotNull())
+            .groupBy("circuit_id")
+            .agg(F.count_distinct("race_id").alias("total_races_held"),
+                 F.min("race_date").alias("first_race_date"),
+                 F.max("race_date").alias("last_race_date")))
+
+
+def described_circuit_summary(measures: DataFrame, circuits: DataFrame, refreshed_at: Column | None = None) -> DataFrame:
+    """Circuit measures with the circuit's current attributes."""
     dims = circuits.where(F.col("circuit_id").isNotNull())
-    out = dims.join(agg, "circuit_id", "inner")
-    return out.select(
+    return dims.join(measures, "circuit_id", "inner").select(
         "circuit_id", F.col("name").alias("circuit_name"), "city", "country", "track_type",
         "total_races_held", "first_race_date", "last_race_date",
-        F.col("lap_record").alias("lap_record_time"), "fastest_lap_driver_id",
-        (refreshed_at if refreshed_at is not None else F.current_timestamp()).alias("refreshed_at"),
-    )
+        F.col("lap_record").alias("lap_record_time"), "fastest_lap_driver_id", _stamp(refreshed_at))
+
+
+def circuit_summary(fact: DataFrame, circuits: DataFrame, refreshed_at: Column | None = None) -> DataFrame:
+    """Per circuit with results: track type, races held, first and last race date, lap record."""
+    return described_circuit_summary(circuit_measures(fact), circuits, refreshed_at)
 
 
 def leaderboard(summary: DataFrame, by: str, k: int, columns: list[str]) -> DataFrame:

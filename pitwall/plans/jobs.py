@@ -9,13 +9,15 @@ checkpoints to a new run folder under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.operators import approx, audit, curated, flatten, lookup, summaries
+from pitwall.operators import (approx, audit, backfill, changes, curated, flatten, lookup, recovery, summaries,
+                               teammates)
 from pitwall.operators.ingest import parse_landed_files
-from pitwall.plans import pipeline
+from pitwall.plans import pipeline, questions
+from pitwall.plans.summary_store import SummaryStore
 from pitwall.session import run_dir
 from pitwall.sources import fetch
 from pitwall.sources.fetch import is_valid_request
@@ -39,19 +41,6 @@ def _lookup_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "track_type_files")
 
 
-def base_url_text(raw: DataFrame) -> str:
-    """The API base URL recorded in the history (most frequent prefix), as one driver-side value."""
-    prefix = F.regexp_extract("source_url", r"^(.*)/[^/]*/[^/]*/race$", 1)
-    return raw.select(prefix.alias("b")).where(F.col("b") != "").agg(F.mode("b")).first()[0] or ""
-
-
-def base_url_of(raw: DataFrame) -> Column:
-    """The API base URL as recorded in the history's source URLs (most frequent prefix),
-    as a scalar subquery so no value passes through the driver."""
-    prefix = F.regexp_extract("source_url", r"^(.*)/[^/]*/[^/]*/race$", 1)
-    return raw.select(prefix.alias("b")).where(F.col("b") != "").agg(F.mode("b")).scalar()
-
-
 def _fact(spark: SparkSession, root: str) -> DataFrame:
     return curated.fact_results(flatten.race_results(_raw(spark, root)))
 
@@ -259,6 +248,21 @@ def non_numeric_positions(spark: SparkSession, root: str) -> DataFrame:
     return summaries.non_numeric_positions(_fact(spark, root))
 
 
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, team and pair of teammates: who finished and who started ahead, and their points."""
+    return teammates.teammate_head_to_head(_fact(spark, root))
+
+
+def driver_track_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's results by type of track, asked in SQL of the stored datasets."""
+    wh = pipeline.Warehouse(spark, f"{run_dir(spark, 'driver_track_type_summary')}/warehouse")
+    views = {"fact_race_results": _fact(spark, root), "dim_drivers": _dim_drivers(spark, root),
+             "dim_circuits": _dim_circuits(spark, root)}
+    pipeline.materialize_concurrently(wh, views)
+    pipeline.register_datasets(spark, wh.root, views)
+    return spark.sql(questions.DRIVERS_BY_TRACK_TYPE)
+
+
 def fastest_lap_holders(spark: SparkSession, root: str) -> DataFrame:
     """Lap-record holders resolved against the current driver and team dimensions."""
     return summaries.fastest_lap_holders(_dim_circuits(spark, root), _dim_drivers(spark, root),
@@ -326,8 +330,7 @@ def late_loaded_races(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_from_path(spark: SparkSession, root: str) -> DataFrame:
     """Requested season, round and URL from each landed file name, with disagreements flagged."""
-    raw = _raw(spark, root)
-    return audit.lineage_from_path(raw, base_url_of(raw))
+    return audit.lineage_from_path(_raw(spark, root), fetch.configured_base_url(spark))
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -342,6 +345,24 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     return audit.quarantine_summary(stored)
 
 
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of rounds without results in each season, to fetch next."""
+    return backfill.missing_rounds(_raw(spark, root))
+
+
+def results_changed_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Results that the landed files add to the current ones or correct in them."""
+    landed = read_table(spark, root, "landing_files").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return changes.changed_results(flatten.race_results(_raw(spark, root)),
+                                   flatten.race_results(parse_landed_files(landed, "")))
+
+
+def recover_misread_results(spark: SparkSession, root: str) -> DataFrame:
+    """Results that the ordinary load of landed files loses or misreads although the body is valid."""
+    landed = read_table(spark, root, "landing_files").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return recovery.misread_results(landed)
+
+
 def unfetched_requests(spark: SparkSession, root: str) -> DataFrame:
     """Valid fetch requests with no payload of the requested season and round."""
     requests = read_table(spark, root, "fetch_requests").where(is_valid_request())
@@ -350,7 +371,7 @@ def unfetched_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_fetch_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each fetch request's validity and the URL it would fetch."""
-    return fetch.validate_fetch_requests(read_table(spark, root, "fetch_requests"), base_url_of(_raw(spark, root)))
+    return fetch.validate_fetch_requests(read_table(spark, root, "fetch_requests"), fetch.configured_base_url(spark))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +424,7 @@ def track_type_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def ingest_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed-file records into a raw payload table (exactly once) and return it."""
     out = run_dir(spark, "ingest_landing_files")
-    base = base_url_text(_raw(spark, root))
+    base = fetch.configured_base_url(spark)
     landed = stream_table(spark, root, "landing_files")
     await_all([ingest_landing(landed, f"{out}/raw_race", f"{out}/_checkpoint", base)])
     return spark.read.schema(schemas.RAW_RACE).parquet(f"{out}/raw_race")
@@ -466,11 +487,20 @@ def upsert_dim_drivers(spark: SparkSession, root: str) -> DataFrame:
     return read_merged(spark, f"{out}/dim", stored_schema).select(*curated.DRIVER_COLUMNS)
 
 
+def refresh_touched_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries over the history, brought up to date after all landed files arrive: what that changed."""
+    store = SummaryStore(spark, f"{run_dir(spark, 'refresh_touched_summaries')}/store")
+    await_all([store.follow_lookup(stream_table(spark, root, "track_type_files"))])
+    store.add_payloads(_raw(spark, root), run=0)
+    await_all([store.follow_landing(stream_table(spark, root, "landing_files"))])
+    return store.report(run=1)
+
+
 def run_incremental(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled run into a new warehouse: the stored history seeds the child tables,
     landed files and lookup files are ingested, then views are recomputed."""
     out = run_dir(spark, "run_incremental")
-    base = base_url_text(_raw(spark, root))
+    base = fetch.configured_base_url(spark)
     return pipeline.run_incremental(
         spark, f"{out}/warehouse",
         landing=lambda: stream_table(spark, root, "landing_files"),
@@ -482,7 +512,7 @@ def run_incremental(spark: SparkSession, root: str) -> DataFrame:
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """A first run, then a full refresh of every dataset from the retained inputs."""
     out = run_dir(spark, "full_refresh")
-    base = base_url_text(_raw(spark, root))
+    base = fetch.configured_base_url(spark)
     kwargs = dict(
         landing=lambda: stream_table(spark, root, "landing_files"),
         lookup_files=lambda: stream_table(spark, root, "track_type_files"),

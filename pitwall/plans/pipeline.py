@@ -173,10 +173,10 @@ def validate(spark: SparkSession, landing: Callable[[], DataFrame], lookup_files
     return out
 
 
-def register_datasets(spark: SparkSession, warehouse: str) -> None:
-    """Make the current state of every dataset a temporary view of its name, for use in SQL."""
+def register_datasets(spark: SparkSession, warehouse: str, names: Iterable[str] = DATASETS) -> None:
+    """Make the current state of datasets temporary views of their names, for use in SQL."""
     wh = Warehouse(spark, warehouse)
-    for name in DATASETS:
+    for name in names:
         (wh.read_view(name) if name in VIEWS else wh.read_stream_table(name)).createOrReplaceTempView(name)
 
 

@@ -12,9 +12,18 @@ bad AS (
   WHERE races.date IS NOT NULL
     AND NOT coalesce(regexp_matches(races.date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(races.date AS DATE) IS NOT NULL, false)
   UNION ALL
+  SELECT file_path, load_date_time, NULL, 'season', CAST(season AS VARCHAR) FROM race_payloads
+  WHERE season NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL
   SELECT file_path, load_date_time, NULL, 'corners', CAST(races.circuit[1].corners AS VARCHAR) FROM race_payloads
   WHERE races.circuit[1].corners NOT BETWEEN -2147483648 AND 2147483647
   UNION ALL
+  SELECT file_path, load_date_time, NULL, 'firstParticipationYear', CAST(races.circuit[1].firstParticipationYear AS VARCHAR) FROM race_payloads
+  WHERE races.circuit[1].firstParticipationYear NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL
+  SELECT file_path, load_date_time, NULL, 'fastestLapYear', CAST(races.circuit[1].fastestLapYear AS VARCHAR) FROM race_payloads
+  WHERE races.circuit[1].fastestLapYear NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL
   SELECT file_path, load_date_time, result_index, 'position', e.position FROM res
   WHERE e.position IS NOT NULL AND NOT regexp_matches(e.position, '^[+-]?[0-9]+$')
   UNION ALL
@@ -26,6 +35,9 @@ bad AS (
   UNION ALL
   SELECT file_path, load_date_time, result_index, 'driversChampionships', CAST(e.team.driversChampionships AS VARCHAR)
   FROM res WHERE e.team.driversChampionships NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL
+  SELECT file_path, load_date_time, result_index, 'firstAppareance', CAST(e.team.firstAppareance AS VARCHAR)
+  FROM res WHERE e.team.firstAppareance NOT BETWEEN -2147483648 AND 2147483647
 )
 SELECT file_path, load_date_time, result_index, field, value, CAST(count(*) AS BIGINT) AS occurrences
 FROM bad GROUP BY file_path, load_date_time, result_index, field, value

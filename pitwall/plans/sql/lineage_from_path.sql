@@ -1,17 +1,14 @@
-WITH base AS (
-  SELECT mode(b) AS b FROM (SELECT regexp_extract(source_url, '^(.*)/[^/]*/[^/]*/race$', 1) AS b FROM race_payloads) WHERE b <> ''
+WITH parts AS (
+  SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS name, '^([^_/]+)_([^_/]+)_([0-9]+)\.json$' AS form FROM race_payloads
 ),
-one AS (SELECT DISTINCT ON (file_path, load_date_time) file_path, load_date_time, season_requested, round_requested FROM race_payloads),
-parts AS (
-  SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM one
-),
-x AS (
-  SELECT file_path, load_date_time, season_requested, round_requested,
-         CASE WHEN regexp_matches(name, '^([^_/]+)_([^_/]+)_([0-9]+)\.json$') THEN regexp_extract(name, '^([^_/]+)_([^_/]+)_([0-9]+)\.json$', 1) END AS path_season,
-         CASE WHEN regexp_matches(name, '^([^_/]+)_([^_/]+)_([0-9]+)\.json$') THEN regexp_extract(name, '^([^_/]+)_([^_/]+)_([0-9]+)\.json$', 2) END AS path_round
+named AS (
+  SELECT *, CASE WHEN regexp_matches(name, form) THEN regexp_extract(name, form, 1) END AS path_season,
+         CASE WHEN regexp_matches(name, form) THEN regexp_extract(name, form, 2) END AS path_round
   FROM parts
 )
 SELECT file_path, load_date_time, path_season, path_round,
-       CASE WHEN path_season IS NOT NULL THEN (SELECT b FROM base) || '/' || path_season || '/' || path_round || '/race' END AS path_source_url,
-       CASE WHEN path_season IS NOT NULL THEN NOT (path_season IS NOT DISTINCT FROM season_requested AND path_round IS NOT DISTINCT FROM round_requested) END AS mismatch
-FROM x
+       'https://racing-feed.example.test/api/' || path_season || '/' || path_round || '/race' AS path_source_url,
+       CASE WHEN path_season IS NOT NULL THEN bool_or(path_season IS DISTINCT FROM season_requested
+                                                      OR path_round IS DISTINCT FROM round_requested) END AS mismatch
+FROM named
+GROUP BY file_path, load_date_time, path_season, path_round

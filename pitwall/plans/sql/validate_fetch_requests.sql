@@ -1,7 +1,4 @@
-WITH base AS (
-  SELECT mode(b) AS b FROM (SELECT regexp_extract(source_url, '^(.*)/[^/]*/[^/]*/race$', 1) AS b FROM race_payloads) WHERE b <> ''
-)
-SELECT request_id, (season IS NOT NULL AND season <> '' AND round IS NOT NULL AND round <> '') AS valid,
-       CASE WHEN season IS NOT NULL AND season <> '' AND round IS NOT NULL AND round <> ''
-            THEN (SELECT b FROM base) || '/' || season || '/' || round || '/race' END AS url
+SELECT request_id, (season <> '' AND round <> '') IS TRUE AS valid,
+       CASE WHEN season <> '' AND round <> ''
+            THEN 'https://racing-feed.example.test/api/' || season || '/' || round || '/race' END AS url
 FROM fetch_requests

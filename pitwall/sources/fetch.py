@@ -17,10 +17,10 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -28,7 +28,12 @@ from pitwall.functions import is_json_object
 
 FETCH_TIMEOUT_SECONDS = 30
 
-Transport = Callable[[str, float], tuple[int, str]]
+# Session setting for the API's base URL, and the example address that stands in for it.
+BASE_URL_CONF = "spark.pitwall.baseUrl"
+EXAMPLE_BASE_URL = "https://racing-feed.example.test/api"
+
+# Called with the URL, the timeout and one argument for each passed request column.
+Transport = Callable[..., tuple[int, str]]
 
 FETCHED = StructType([
     StructField("request_id", LongType(), True),
@@ -49,6 +54,10 @@ LANDED = StructType([
 ])
 
 
+def configured_base_url(spark: SparkSession) -> str:
+    return spark.conf.get(BASE_URL_CONF, EXAMPLE_BASE_URL).rstrip("/")
+
+
 def is_valid_request() -> Column:
     """A request needs a non-null, non-empty season and round (values are not trimmed)."""
     s, r = F.col("season"), F.col("round")
@@ -73,13 +82,13 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return resp.status, resp.read().decode("utf-8")
 
 
-def _fetch_partitions(transport: Transport, timeout: float):
+def _fetch_partitions(transport: Transport, timeout: float, passed: Sequence[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             statuses, bodies, errors = [], [], []
-            for url in pdf["url"]:
+            for url, *values in pdf[["url", *passed]].itertuples(index=False):
                 try:
-                    status, body = transport(url, timeout)
+                    status, body = transport(url, timeout, *values)
                     statuses.append(status)
                     bodies.append(body)
                     errors.append(None)
@@ -100,13 +109,16 @@ def _fetch_partitions(transport: Transport, timeout: float):
 
 
 def fetch_payloads(requests: DataFrame, base_url: str, transport: Transport | None = None,
-                   concurrency: int = 8, timeout: float = FETCH_TIMEOUT_SECONDS) -> DataFrame:
-    """One fetched body (or error) per valid request; invalid requests are not sent."""
+                   concurrency: int = 8, timeout: float = FETCH_TIMEOUT_SECONDS,
+                   passed: Sequence[str] = ()) -> DataFrame:
+    """One fetched body (or error) per valid request; invalid requests are not sent.
+
+    ``passed`` names request columns that the transport needs besides the URL, such as a token."""
     valid = requests.where(is_valid_request()).select(
-        F.col("request_id").cast("long"), "season", "round", request_url(base_url).alias("url"))
+        F.col("request_id").cast("long"), "season", "round", request_url(base_url).alias("url"), *passed)
     # Requests for one race share a task, so their landed files get different names.
     spread = valid.repartition(concurrency, "season", "round")
-    return spread.mapInPandas(_fetch_partitions(transport or http_get, timeout), FETCHED)
+    return spread.mapInPandas(_fetch_partitions(transport or http_get, timeout, passed), FETCHED)
 
 
 def _land_partitions(landing_path: str):
@@ -145,12 +157,15 @@ def _land_partitions(landing_path: str):
     return run
 
 
-def land_payloads(fetched: DataFrame, landing_path: str) -> DataFrame:
+def land_payloads(fetched: DataFrame, landing_path: str, one_line: bool = False) -> DataFrame:
     """Write every fetched body that is a JSON object to a new file in the landing folder.
 
-    Bodies that are not JSON objects are not landed and carry the reason."""
+    Bodies that are not JSON objects are not landed and carry the reason. Line breaks within a body
+    become spaces; with ``one_line`` a body of several lines is refused instead."""
     usable = F.col("body").isNotNull() & is_json_object("body")
     reason = F.when(~usable, F.coalesce("error", F.lit("body is not a JSON object")))
+    if one_line:
+        reason = reason.when(F.trim(F.col("body"), F.lit(" \t\r\n")).rlike(r"[\r\n]"), F.lit("body has several lines"))
     # One pass over the fetched rows: a second branch would send every request again.
     return (fetched.select("request_id", "season", "round", "body", reason.alias("reason"))
             .mapInPandas(_land_partitions(landing_path), LANDED))

@@ -24,5 +24,4 @@ def test_job_matches_reference_sql(spark, name, folder):
 
     root = os.path.join(data_dir(), folder)
     ignore = RUN_TIME_COLUMNS if name in RUN_TIME_JOBS else ()
-    n = assert_same(getattr(jobs, name)(spark, root), duck(root), reference_sql.statement(name), ignore)
-    assert n >= 0
+    assert_same(getattr(jobs, name)(spark, root), duck(root), reference_sql.statement(name), ignore)
