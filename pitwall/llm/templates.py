@@ -146,9 +146,18 @@ def dropped_forms(docs: DataFrame, least_documents: int, least_tokens: int) -> D
                   .groupBy("doc_id").agg(F.collect_list("form").alias("forms")))
     words = stored(form_words(docs.join(spelled_in, "doc_id")).dropDuplicates(["form", "at"]), "form_words")
 
-    branches = words.where("branch").select("form", F.xxhash64("leaf", "at", "token").alias("branch"))
-    sizes = branches.groupBy("branch").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    spread = stored(words.drop("branch", "leaf").join(branches.join(sizes, "branch"), "form"), "branch_words")
+    # A word fixed in a branch stands in over half of its forms, so words that too few forms of the leaf
+    # share are left out, and so are branches that lie in too few documents or hold the forms of another.
+    shared = words.groupBy("leaf", "at", "token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    words = stored(words.join(shared, ["leaf", "at", "token"]), "shared_words")
+    branches = words.where("branch").select("form", F.xxhash64("leaf", "at", "token").alias("branch"), F.col("n").alias("size"))
+    content = [F.bit_xor(F.xxhash64("form", F.lit(i))).alias(f"content{i}") for i in range(2)]
+    different = (branches.join(similar.groupBy("form").agg(F.count(F.lit(1)).alias("documents")), "form")
+                 .groupBy("branch", "size").agg(F.sum("documents").alias("documents"), *content)
+                 .where(F.col("documents") >= least_documents)
+                 .groupBy("size", "content0", "content1").agg(F.min("branch").alias("branch")).select("branch"))
+    spread = stored(words.drop("branch", "leaf").join(branches.join(different, "branch"), "form").where("2 * n > size")
+                    .drop("n").withColumnRenamed("size", "n"), "branch_words")
     fixed = (spread.groupBy("branch", "at", "token").agg(F.count(F.lit(1)).alias("k"), F.first("n").alias("n"))
              .where("2 * k > n").select("branch", "at", "token"))
     members = (spread.join(fixed, ["branch", "at", "token"]).groupBy("branch", "form")
