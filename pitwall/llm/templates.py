@@ -144,7 +144,8 @@ def dropped_forms(docs: DataFrame, least_documents: int, least_tokens: int) -> D
     similar = stored(open_forms.join(busy, "leaf").select("doc_id", "form"), "similar_forms")
     spelled_in = (similar.groupBy("form").agg(F.min("doc_id").alias("doc_id"))
                   .groupBy("doc_id").agg(F.collect_list("form").alias("forms")))
-    words = stored(form_words(docs.join(spelled_in, "doc_id")).dropDuplicates(["form", "at"]), "form_words")
+    # Texts are merged with such lists whatever their size, here and below, so that the work grows in step.
+    words = stored(form_words(docs.join(spelled_in.hint("merge"), "doc_id")).dropDuplicates(["form", "at"]), "form_words")
 
     # A word fixed in a branch stands in over half of its forms, so words that too few forms of the leaf
     # share are left out, and so are branches that lie in too few documents or hold the forms of another.
@@ -189,7 +190,7 @@ def without_template_lines(docs: DataFrame, least_documents: int = 5, least_toke
                                    pa.array(np.bincount(found.row[gone], minlength=part.num_rows)), kept],
                                   names=["doc_id", "n_lines", "n_dropped", "kept_text"])
 
-    return (docs.join(dropped_forms(docs, least_documents, least_tokens), "doc_id", "left")
+    return (docs.join(dropped_forms(docs, least_documents, least_tokens).hint("merge"), "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_lines long, n_dropped long, kept_text string"))
 
 
