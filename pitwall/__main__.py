@@ -1,6 +1,8 @@
 """Command line: ``python -m pitwall`` or ``spark-submit pitwall/__main__.py``.
 
     fetch    fetch one race, or every request of a stored table, into the landing folder
+    race     fetch one race, take it in with a scheduled run, and show its results
+    backfill fetch the races that the warehouse still lacks, and take them in
     validate dry run: build every flow and view and check schemas, reading and writing nothing
     run      one scheduled run over a landing folder and a lookup folder
     refresh  full refresh of some or all datasets, then a run
@@ -16,6 +18,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.backfill import gap_requests, missing_rounds
 from pitwall.plans import jobs, pipeline
 from pitwall.session import build_session
 from pitwall.schemas import FETCH_REQUEST, LANDED_FILE, LOOKUP_FILE
@@ -34,6 +37,10 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         requests = spark.read.schema(FETCH_REQUEST).parquet(args.requests)
     else:
         requests = spark.createDataFrame([(1, args.season, args.round)], "request_id long, season string, round string")
+    return _land(requests, args)
+
+
+def _land(requests: DataFrame, args: argparse.Namespace) -> DataFrame:
     landed = fetch.land_payloads(fetch.fetch_payloads(requests, args.base_url), args.landing)
     # Grouping runs every task once; showing rows directly would send only the first requests.
     return landed.groupBy(F.coalesce("error", F.lit("landed")).alias("outcome")).count()
@@ -43,12 +50,17 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitwall")
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("validate", "run", "refresh"):
+    for name in ("validate", "run", "refresh", "race", "backfill"):
         p = sub.add_parser(name)
         p.add_argument("--warehouse", required=name != "validate")
         p.add_argument("--landing", required=True, help="folder of landed payload files (*.json)")
         p.add_argument("--lookup", required=True, help="folder of track-type lookup files (*.csv)")
         p.add_argument("--base-url", required=True, help="results API base URL, for lineage")
+        if name == "race":
+            p.add_argument("--season", required=True)
+            p.add_argument("--round", required=True)
+        if name == "backfill":
+            p.add_argument("--last-round", type=int, default=40, help="the most rounds that a season can have")
         if name == "refresh":
             p.add_argument("datasets", nargs="*", help=f"any of {', '.join(pipeline.DATASETS)}; all when empty")
     f = sub.add_parser("fetch")
@@ -100,11 +112,24 @@ def main(argv: list[str] | None = None) -> None:
         for dataset, schema in pipeline.validate(spark, **kwargs).items():
             print(f"{dataset}: {schema}")
         return
-    if args.command == "run":
+    wh = pipeline.Warehouse(spark, args.warehouse)
+    if args.command == "race":
+        args.requests = None
+        _fetch(spark, args).show(truncate=False)
+    if args.command == "backfill":
+        gaps = missing_rounds(wh.read_stream_table("raw_race"))
+        _land(gap_requests(gaps, args.last_round), args).show(truncate=False)
+    if args.command != "refresh":
         counts = pipeline.run_incremental(spark, args.warehouse, **kwargs)
     else:
         counts = pipeline.full_refresh(spark, args.warehouse, datasets=args.datasets or None, **kwargs)
     counts.show(len(pipeline.DATASETS), truncate=False)
+    if args.command == "race":
+        results = wh.read_view("fact_race_results").where(
+            (F.col("season_year").cast("string") == args.season) & (F.col("race_round").cast("string") == args.round))
+        place = F.col("driver_race_final_position").try_cast("int").asc_nulls_last()
+        results.orderBy(place).select("race_name", "driver_id", "team_id", "driver_race_final_position",
+                                      "driver_race_points").show(100, truncate=False)
 
 
 if __name__ == "__main__":

@@ -40,18 +40,19 @@ def _value_tie_break(df: DataFrame, used: list[str]) -> list:
     return [F.xxhash64(*rest)] if rest else []
 
 
+def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The current row of each key with all its columns, the same one on every run."""
+    return latest_by_key(rows, keys, order, _value_tie_break(rows, keys + order))
+
+
 def dim_drivers(drivers: DataFrame) -> DataFrame:
     """Current driver attributes: the row of the most recent race, then most recent load."""
-    keys = ["driver_id"]
-    latest = latest_by_key(drivers, keys, DIM_ORDER, _value_tie_break(drivers, keys + DIM_ORDER))
-    return latest.select(*DRIVER_COLUMNS)
+    return newest(drivers, ["driver_id"], DIM_ORDER).select(*DRIVER_COLUMNS)
 
 
 def dim_teams(teams: DataFrame) -> DataFrame:
     """Current team attributes: the row of the most recent race, then most recent load."""
-    keys = ["team_id"]
-    latest = latest_by_key(teams, keys, DIM_ORDER, _value_tie_break(teams, keys + DIM_ORDER))
-    return latest.select(*TEAM_COLUMNS)
+    return newest(teams, ["team_id"], DIM_ORDER).select(*TEAM_COLUMNS)
 
 
 def dim_circuits(circuits: DataFrame, track_types: DataFrame) -> DataFrame:
@@ -59,9 +60,7 @@ def dim_circuits(circuits: DataFrame, track_types: DataFrame) -> DataFrame:
 
     ``track_types`` is already one row per circuit id (see ``latest_track_type``), so the
     left join never multiplies circuits; NULL ids never match."""
-    keys = ["circuit_id"]
-    order = DIM_ORDER[:-1]
-    latest = latest_by_key(circuits, keys, order, _value_tie_break(circuits, keys + order))
+    latest = newest(circuits, ["circuit_id"], DIM_ORDER[:-1])
     lookup = track_types.where(F.col("circuit_id").isNotNull()).select("circuit_id", "track_type")
     return latest.join(lookup, "circuit_id", "left").select(*CIRCUIT_COLUMNS)
 
@@ -70,8 +69,7 @@ def fact_results(results: DataFrame) -> DataFrame:
     """One current result per (race, driver): the most recently loaded version.
 
     A driver omitted by a newer load keeps the older result (nothing is deleted)."""
-    keys = ["race_id", "driver_id"]
-    latest = latest_by_key(results, keys, FACT_ORDER, _value_tie_break(results, keys + FACT_ORDER))
+    latest = newest(results, ["race_id", "driver_id"], FACT_ORDER)
     return latest.withColumnRenamed("load_date_time", "refreshed_at").select(*FACT_COLUMNS)
 
 

@@ -106,9 +106,10 @@ def misread_results(landed: DataFrame) -> DataFrame:
 
     ``landed`` has ``file_path``, ``modification_time`` and ``body``. Files whose body is not one JSON
     object give no rows, nor do results that both readings agree on."""
+    # Declared nondeterministic, Spark evaluates the mending once and not again for the filter below.
     lines = F.filter(F.split("body", r"\r\n|\r|\n", -1), lambda line: line.rlike(r"\S"))
     files = (landed.where(F.col("file_path").endswith(".json"))
-             .select("file_path", "modification_time", "body", _mended_bodies("body").alias("mended"))
+             .select("file_path", "modification_time", "body", _mended_bodies.asNondeterministic()("body").alias("mended"))
              .where(F.col("mended").isNotNull()))
     document = F.struct(F.lit(True).alias("mended"), F.col("mended").alias("text"))
     ordinary = F.transform(lines, lambda line: F.struct(F.lit(False).alias("mended"), line.alias("text")))

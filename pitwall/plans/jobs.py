@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.operators import (approx, audit, backfill, changes, curated, flatten, lookup, recovery, summaries,
-                               teammates)
+from pitwall.operators import (approx, audit, backfill, changes, compaction, curated, flatten, lap_records, lookup,
+                               recovery, summaries, teammates)
 from pitwall.operators.ingest import parse_landed_files
 from pitwall.plans import pipeline, questions
 from pitwall.plans.summary_store import SummaryStore
@@ -29,10 +29,6 @@ from pitwall.streaming.sinks import append_stream
 # --- shared building blocks ------------------------------------------------------------------
 
 
-# Parts in which the whole history, a single arrival for these jobs, is merged.
-MERGE_SLICES = 3
-
-
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "race_payloads")
 
@@ -253,6 +249,11 @@ def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return teammates.teammate_head_to_head(_fact(spark, root))
 
 
+def lap_record_progression(spark: SparkSession, root: str) -> DataFrame:
+    """Every lap that beat all earlier ones at its circuit, and how long it stood."""
+    return lap_records.lap_record_progression(_fact(spark, root))
+
+
 def driver_track_type_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each driver's results by type of track, asked in SQL of the stored datasets."""
     wh = pipeline.Warehouse(spark, f"{run_dir(spark, 'driver_track_type_summary')}/warehouse")
@@ -363,6 +364,17 @@ def recover_misread_results(spark: SparkSession, root: str) -> DataFrame:
     return recovery.misread_results(landed)
 
 
+def compact_payload_history(spark: SparkSession, root: str) -> DataFrame:
+    """Splits the history into the loads that current datasets come from and an archive of all others,
+    and returns what each load still supplies."""
+    out = run_dir(spark, "compact_payload_history")
+    raw = _raw(spark, root)
+    compaction.load_usage(raw).write.parquet(f"{out}/usage")
+    usage = spark.read.parquet(f"{out}/usage")
+    compaction.split_history(raw, usage, f"{out}/compacted", f"{out}/archive")
+    return usage
+
+
 def unfetched_requests(spark: SparkSession, root: str) -> DataFrame:
     """Valid fetch requests with no payload of the requested season and round."""
     requests = read_table(spark, root, "fetch_requests").where(is_valid_request())
@@ -470,7 +482,7 @@ def upsert_fact_results(spark: SparkSession, root: str) -> DataFrame:
     stored_schema = flatten.race_results(spark.createDataFrame([], schemas.RAW_RACE)).schema
     q = merge_stream(spark, stream_table(spark, root, "race_payloads"), flatten.race_results,
                      f"{out}/fact", f"{out}/_checkpoint", ["race_id", "driver_id"], curated.FACT_ORDER,
-                     stored_schema, slices=MERGE_SLICES)
+                     stored_schema)
     await_all([q])
     stored = read_merged(spark, f"{out}/fact", stored_schema)
     return stored.withColumnRenamed("load_date_time", "refreshed_at").select(*curated.FACT_COLUMNS)
@@ -481,8 +493,7 @@ def upsert_dim_drivers(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "upsert_dim_drivers")
     stored_schema = flatten.race_drivers(spark.createDataFrame([], schemas.RAW_RACE)).schema
     q = merge_stream(spark, stream_table(spark, root, "race_payloads"), flatten.race_drivers,
-                     f"{out}/dim", f"{out}/_checkpoint", ["driver_id"], curated.DIM_ORDER, stored_schema,
-                     slices=MERGE_SLICES)
+                     f"{out}/dim", f"{out}/_checkpoint", ["driver_id"], curated.DIM_ORDER, stored_schema)
     await_all([q])
     return read_merged(spark, f"{out}/dim", stored_schema).select(*curated.DRIVER_COLUMNS)
 

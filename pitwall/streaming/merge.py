@@ -118,19 +118,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str,
 
 def merge_stream(spark: SparkSession, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str,
                  checkpoint: str, keys: Sequence[str], order_by: Sequence[str], schema: StructType,
-                 available_now: bool = True, buckets: int | None = None,
-                 slices: int = 1) -> StreamingQuery:
+                 available_now: bool = True, buckets: int | None = None) -> StreamingQuery:
     """Continuously upsert ``transform(batch)`` rows into the stored table at ``path``.
 
     ``buckets`` defaults to the session setting ``spark.pitwall.mergeBuckets`` (64). It must
-    stay the same for the life of a stored table. A micro-batch is merged in ``slices`` parts, dealt
-    by a hash of the keys' rows, so that a long history in one file needs no more memory than a part."""
+    stay the same for the life of a stored table. A micro-batch is read once and reduced to one row per
+    key before anything is shuffled, and every bucket that it touches is written once."""
     buckets = buckets or configured_buckets(spark)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch)
-        for part in range(slices):
-            own = rows if slices == 1 else rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(slices)) == part)
-            merge_batch(spark, own, batch_id * slices + part, path, keys, order_by, schema, buckets=buckets)
+        merge_batch(spark, transform(batch), batch_id, path, keys, order_by, schema, buckets=buckets)
 
     return foreach_batch_stream(stream, checkpoint, handler, available_now=available_now)

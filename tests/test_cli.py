@@ -41,3 +41,26 @@ def test_fetch_run_and_query(spark, monkeypatch):
     main(["sql", "select driver_id, wins from driver_performance_summary",
           "--warehouse", f"{root}/wh", "--out", f"{root}/out"])
     assert {tuple(r) for r in spark.read.parquet(f"{root}/out").collect()} == {("ann", 1), ("bob", 0)}
+
+
+def test_race_and_backfill_from_request_to_results(spark, tmp_path, capsys):
+    """The API is a folder of made-up replies, read through file URLs."""
+    def reply(rnd: int, driver: str) -> None:
+        folder = tmp_path / "api" / "2024" / str(rnd)
+        folder.mkdir(parents=True)
+        (folder / "race").write_text(json.dumps({"season": 2024, "races": {
+            "raceId": f"r{rnd}", "round": str(rnd), "date": f"2024-03-0{rnd}", "raceName": f"Race {rnd}",
+            "results": [{"driver": {"driverId": driver}, "team": {"teamId": "red"}, "position": "1", "points": 25}]}}))
+
+    for rnd, driver in ((1, "ben"), (2, "cy"), (3, "ana")):
+        reply(rnd, driver)
+    common = ["--warehouse", f"{tmp_path}/wh", "--landing", f"{tmp_path}/landing", "--lookup", f"{tmp_path}/lookup",
+              "--base-url", f"file://{tmp_path}/api"]
+    main(["race", *common, "--season", "2024", "--round", "3"])
+    shown = capsys.readouterr().out
+    assert "Race 3" in shown and "ana" in shown and "ben" not in shown
+    main(["backfill", *common])
+    main(["sql", "SELECT driver_id FROM fact_race_results ORDER BY race_round", "--warehouse", f"{tmp_path}/wh"])
+    shown = capsys.readouterr().out.split("driver_id")[-1]
+    assert [shown.index(d) for d in ("ben", "cy", "ana")] == sorted(shown.index(d) for d in ("ben", "cy", "ana"))
+    assert len(list((tmp_path / "landing").glob("*.json"))) == 3

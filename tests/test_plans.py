@@ -33,7 +33,10 @@ def test_scans_read_only_needed_columns(spark):
 
 STREAMING_OR_WRITING = {"ingest_landing_files", "stream_landing_to_results", "ingest_track_type_files",
                         "stream_fan_out", "upsert_fact_results", "upsert_dim_drivers", "run_incremental",
-                        "full_refresh", "quarantine_bad_payloads"}
+                        "full_refresh", "quarantine_bad_payloads", "driver_track_type_summary",
+                        "compact_payload_history", "refresh_touched_summaries"}
+# Field names in any case are beyond the built-in JSON parser.
+WITH_PYTHON = {"recover_misread_results"}
 
 
 def test_batch_jobs_run_no_python(spark):
@@ -42,7 +45,7 @@ def test_batch_jobs_run_no_python(spark):
     root = os.path.join(data_dir(), "sf0.001")
     names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
              if not n.startswith("_") and list(inspect.signature(f).parameters) == ["spark", "root"]
-             and n not in STREAMING_OR_WRITING]
+             and n not in STREAMING_OR_WRITING | WITH_PYTHON]
     assert len(names) > 50
     for name in names:
         plan = _plan(getattr(jobs, name)(spark, root))
@@ -65,3 +68,8 @@ def test_reload_corrections_shares_one_chunk_exchange(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_bodies_are_mended_once(spark):
+    plan = _plan(jobs.recover_misread_results(spark, os.path.join(data_dir(), "sf0.001")))
+    assert plan.split("Initial Plan")[-1].count("ArrowEvalPython [") == 1 or plan.count("ArrowEvalPython [") == 1
