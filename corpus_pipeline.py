@@ -15,7 +15,7 @@ from pitwall.llm.exact import exact_duplicates
 from pitwall.llm.mixing import mixed_documents
 from pitwall.llm.near import near_duplicates
 from pitwall.llm.neighbours import score_quality
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import by_row, free_name, stored
 
 LEAST_QUALITY = 0.3
 
@@ -23,18 +23,19 @@ LEAST_QUALITY = 0.3
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the nearest-neighbour classifier scores at ``LEAST_QUALITY`` or more."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    good = score_quality(docs, labels, carry=True).where(F.col("score") >= LEAST_QUALITY)
-    return good.drop("score")
+    score = free_name("score", docs.columns)
+    return score_quality(docs, labels, carry=True, name=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group with equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return by_row(docs, lambda rows: rows.join(exact_duplicates(rows).where("kept").select("doc_id"), "doc_id", "left_semi"),
+                  nulls_first=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates (five-word shingles, similarity 0.8)."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return by_row(docs, lambda rows: rows.join(near_duplicates(rows).where("kept").select("doc_id"), "doc_id", "left_semi"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

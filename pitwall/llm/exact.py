@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import by_row, stored
 from pitwall.session import run_dir
 
 STATE_ON_DISK = {
@@ -89,11 +89,15 @@ def exact_duplicates(docs: DataFrame, digest_bits: int = 256) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of the documents with equal texts the one with the largest id stays. A null text counts as
-    empty. Rows that repeat the id and text of the one that stays are marked kept as well; a null
-    id stays only where its group has no other. An empty table gives an empty result and further
-    columns are not read."""
+    empty. Of rows that repeat an id and its text one stays; a null id stays only where its group has
+    no other. An empty table gives an empty result and further columns are not read. Texts of any
+    length are only hashed and compared."""
+    return by_row(docs.select("doc_id", "text"), lambda rows: _duplicates(rows, digest_bits), ["keep_id"], nulls_first=True)
+
+
+def _duplicates(docs: DataFrame, digest_bits: int) -> DataFrame:
+    """``exact_duplicates`` of rows whose ids are unique."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
     work = run_dir(spark, "exact_duplicates")
     arrivals = f"{work}/arrivals"
     prints = fingerprints(docs, digest_bits)

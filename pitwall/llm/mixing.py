@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import by_row, free_name, stored
 from pitwall.llm.texts import mix, text_chunks, word_spans
 
 BLOCK_WORDS = 64
@@ -153,15 +153,22 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A text taken whole stays as it is; of others the taken runs of words remain, with the white
     space between their words, joined by line breaks. A document taken twice gives two rows.
-    ``n_chars``, where present, is counted anew. Ids must be unique; a null id is left out."""
+    ``n_chars``, where present, is counted anew. Rows with a repeated or null id are documents of
+    their own, and an empty table gives an empty result."""
+    return by_row(docs, lambda rows: _mixed(rows, **options))
+
+
+def _mixed(docs: DataFrame, **options) -> DataFrame:
+    """``mixed_documents`` of rows whose ids are unique."""
     _, pieces = plan_mix(docs, **options)
-    runs = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("runs"))
+    taken = free_name("runs", docs.columns)
+    runs = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias(taken))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches, "text"):
             starts, ends, first = word_spans(data, offsets)
             texts = []
-            for row, runs in enumerate(part.column("runs").to_pylist()):
+            for row, runs in enumerate(part.column(taken).to_pylist()):
                 own = []
                 for run in runs:
                     begin, end = run["first_word"], run["first_word"] + run["words"]
@@ -177,7 +184,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
                                   names=names)
 
     names = docs.columns
-    joined = docs.join(runs.drop("pass"), "doc_id").select(*names, "runs")
+    joined = docs.join(runs.drop("pass"), "doc_id").select(*names, taken)
     out = joined.mapInArrow(cut, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in names else out
 

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import by_row, stored
 from pitwall.llm.texts import LOWER, SpanHash, mix, signed, text_chunks, word_spans
 
 REGISTERS = 128
@@ -186,19 +186,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Documents are linked when the Jaccard similarity of their shingle sets is at least ``percent``
     hundredths; ``component_id`` is the smallest id reachable over links, and the document with
     that id is kept. Documents without words (null, empty or blank texts) are linked with nothing
-    and kept. Repeated rows of one id get the same values each; rows with a null id are left out.
-    An empty table gives an empty result and further columns are not read."""
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    and kept. Rows with a repeated or null id are documents of their own, a null id being the largest.
+    An empty table gives an empty result and further columns are not read. One step holds a whole text
+    and its shingles, about forty times its length."""
+    return by_row(docs.select("doc_id", "text"), lambda rows: _near_duplicates(rows, shingle_words, percent), ["component_id"])
+
+
+def _near_duplicates(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of rows whose ids are unique."""
     sketched = stored(sketch_documents(docs, shingle_words), "sketches")
-    repeated_ids = not sketched.groupBy("doc_id").count().where("count > 1").isEmpty()
-    one_per_id = (lambda rows: rows.dropDuplicates(["doc_id"])) if repeated_ids else (lambda rows: rows)
     classes = stored(sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits", "parity"))), "equal_sets")
-    heads = one_per_id(classes).drop("set_a", "set_b")
+    heads = classes.drop("set_a", "set_b")
     bands = heads.select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(bands.join(shared.drop("n"), "band").join(heads, "doc_id"), "band_members")
-    sets = stored(shingle_sets(one_per_id(docs.join(members.select("doc_id").distinct(), "doc_id")), shingle_words),
+    sets = stored(shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id"), shingle_words),
                   "shingle_sets")
 
     def linked(one: DataFrame, other: DataFrame, condition: str) -> DataFrame:

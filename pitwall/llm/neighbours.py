@@ -119,10 +119,11 @@ def train_voters(docs: DataFrame, labels: DataFrame, rarity: np.ndarray,
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL,
-                  neighbours: int = NEIGHBOURS, carry: bool = False) -> DataFrame:
+                  neighbours: int = NEIGHBOURS, carry: bool = False, name: str = "score") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: label 1 likelier) of every document.
 
-    With ``carry`` all columns of ``docs`` come along, so that filtering needs no join.
+    With ``carry`` all columns of ``docs`` come along, so that filtering needs no join; ``name`` is
+    then what to call the score where a column has that name already.
 
     Only the text enters a score. A text without terms (null, empty, under three bytes) and any
     text when no labels exist get the share of label 1 among the votes (0.5 without labels).
@@ -145,13 +146,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL
                 top = np.argpartition(-near, k - 1, axis=1)[:, :k]
                 power = np.maximum(np.take_along_axis(near, top, axis=1), 0) ** 8 * np.abs(votes[top]) + 1e-12
                 score = np.where(size > 1e-6, (power * (votes[top] > 0)).sum(axis=1) / power.sum(axis=1), plain)
-            kept = [(name, part.column(name)) for name in (part.schema.names if carry else ["doc_id"])]
-            yield pa.record_batch([*[column for _, column in kept], pa.array(score.astype(np.float64))],
-                                  names=[*[name for name, _ in kept], "score"])
+            kept = [(column, part.column(column)) for column in (part.schema.names if carry else ["doc_id"])]
+            yield pa.record_batch([*[values for _, values in kept], pa.array(score.astype(np.float64))],
+                                  names=[*[column for column, _ in kept], name])
 
     docs = docs if carry else docs.select("doc_id", "text")
     fields = docs.schema.fields if carry else [docs.schema["doc_id"]]
-    return docs.mapInArrow(run, T.StructType([*fields, T.StructField("score", T.DoubleType())]))
+    return docs.mapInArrow(run, T.StructType([*fields, T.StructField(name, T.DoubleType())]))
 
 
 def held_out(doc_id="doc_id"):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.repeats import Windows, covered, repeated_spans
+from pitwall.llm.tables import by_row
 from pitwall.llm.texts import SpanHash, text_chunks, word_spans
 
 
@@ -31,9 +32,10 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFr
     A word is removed when a window of ``window_words`` words covers it whose word sequence also
     starts earlier (smaller id, or same document and earlier start); windows are judged on the
     texts as given. The kept words are joined by single spaces. Null and empty texts have no words.
-    Repeated rows of one id count as one document and stay repeated; rows with a null id are left
-    out. An empty table gives an empty result and further columns are not read."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    Rows with a repeated or null id are documents of their own, a null id being the largest. An
+    empty table gives an empty result and further columns are not read. A step holds a whole text and
+    about forty times its length."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     kind = Windows(word_units, window_words, max(1, window_words // 3))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +52,8 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFr
                                    pa.array(np.diff(np.searchsorted(np.flatnonzero(gone), first))), pa.array(texts, pa.string())],
                                   names=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return (docs.join(repeated_spans(docs, kind), "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string"))
+    return by_row(docs, lambda rows: rows.join(repeated_spans(rows, kind), "doc_id", "left").mapInArrow(
+        cut, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

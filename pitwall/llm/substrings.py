@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.repeats import Windows, covered, repeated_spans
+from pitwall.llm.tables import by_row
 from pitwall.llm.texts import text_chunks
 
 
@@ -24,10 +25,10 @@ def without_repeated_strings(docs: DataFrame, least_bytes: int = 100) -> DataFra
     A byte is removed when a string of ``least_bytes`` bytes covers it that also starts earlier
     (smaller id, or same document and earlier start); strings are judged on the texts as given and
     never cross documents. ``n_spans`` counts the maximal removed runs. Cuts may fall inside a
-    character, hence the binary result. Null texts count as empty. Repeated rows of one id count as
-    one document and stay repeated; rows with a null id are left out. An empty table gives an empty
-    result and further columns are not read."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    character, hence the binary result. Null texts count as empty. Rows with a repeated or null
+    id are documents of their own, a null id being the largest. An empty table gives an empty result
+    and further columns are not read. A step holds a whole text and about eighty times its length."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     kind = Windows(byte_units, least_bytes, max(1, least_bytes // 3))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,8 +43,8 @@ def without_repeated_strings(docs: DataFrame, least_bytes: int = 100) -> DataFra
             yield pa.record_batch([part.column(0), pa.array(np.diff(offsets)), count(gone), count(begins),
                                    pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(repeated_spans(docs, kind), "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return by_row(docs, lambda rows: rows.join(repeated_spans(rows, kind), "doc_id", "left").mapInArrow(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def document_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:

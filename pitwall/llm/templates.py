@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.tables import stored
+from pitwall.llm.tables import by_row, stored
 from pitwall.llm.texts import SpanHash, mix, signed, text_chunks, word_spans
 
 LEADING = 3
@@ -174,10 +174,10 @@ def without_template_lines(docs: DataFrame, least_documents: int = 5, least_toke
     """Per document: ``doc_id``, ``n_lines``, ``n_dropped`` and ``kept_text``.
 
     Lines of templates found in at least ``least_documents`` documents are dropped; lines of fewer
-    than ``least_tokens`` tokens and blank lines always stay. Null and empty texts have no lines. Repeated
-    rows of one id stay repeated; rows with a null id are left out. An empty table gives an empty result and
-    further columns are not read."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    than ``least_tokens`` tokens and blank lines always stay. Null and empty texts have no lines. Rows
+    with a repeated or null id are documents of their own. An empty table gives an empty result and further
+    columns are not read. A step holds a whole text and about forty times its length."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches, "text"):
@@ -190,8 +190,9 @@ def without_template_lines(docs: DataFrame, least_documents: int = 5, least_toke
                                    pa.array(np.bincount(found.row[gone], minlength=part.num_rows)), kept],
                                   names=["doc_id", "n_lines", "n_dropped", "kept_text"])
 
-    return (docs.join(dropped_forms(docs, least_documents, least_tokens).hint("merge"), "doc_id", "left")
-            .mapInArrow(cut, "doc_id long, n_lines long, n_dropped long, kept_text string"))
+    return by_row(docs, lambda rows: rows.join(
+        dropped_forms(rows, least_documents, least_tokens).hint("merge"), "doc_id", "left").mapInArrow(
+            cut, "doc_id long, n_lines long, n_dropped long, kept_text string"))
 
 
 def document_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
