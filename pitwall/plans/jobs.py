@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import schemas
-from pitwall.operators import (approx, audit, backfill, changes, compaction, curated, flatten, lap_records, lookup,
-                               recovery, summaries, teammates)
+from pitwall.operators import (approx, audit, backfill, changes, compaction, curated, feed_fields, flatten, lap_records,
+                               lookup, recovery, strength, summaries, teammates)
 from pitwall.operators.ingest import parse_landed_files
 from pitwall.plans import pipeline, questions
 from pitwall.plans.summary_store import SummaryStore
@@ -249,6 +249,13 @@ def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return teammates.teammate_head_to_head(_fact(spark, root))
 
 
+def driver_strength(spark: SparkSession, root: str) -> DataFrame:
+    """One strength per driver that best explains who finished ahead of whom among teammates."""
+    rated = strength.driver_strengths(teammate_head_to_head(spark, root), run_dir(spark, "driver_strength"))
+    names = _dim_drivers(spark, root).select("driver_id", F.col("name").alias("driver_name"))
+    return rated.join(names, "driver_id", "left").select("driver_id", "driver_name", "duels", "won", "strength")
+
+
 def lap_record_progression(spark: SparkSession, root: str) -> DataFrame:
     """Every lap that beat all earlier ones at its circuit, and how long it stood."""
     return lap_records.lap_record_progression(_fact(spark, root))
@@ -397,6 +404,11 @@ def validate_payload_bodies(spark: SparkSession, root: str) -> DataFrame:
     return audit.body_checks(read_table(spark, root, "landing_files"))
 
 
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the landed files that are new, renamed, retyped or gone, measured by the payload schema."""
+    return feed_fields.schema_drift(read_table(spark, root, "landing_files"))
+
+
 # --- lookup quality --------------------------------------------------------------------------
 
 
