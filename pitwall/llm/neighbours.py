@@ -26,6 +26,8 @@ REPEAT_WEIGHT = 4.0
 PER_LABEL = 2000
 DIRECTIONS = 64
 NEIGHBOURS = 15
+# Voters at least this similar have the text that is judged, or all but the same.
+SAME_TEXT = 0.99999
 
 
 def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -125,7 +127,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL
     With ``carry`` all columns of ``docs`` come along, so that filtering needs no join; ``name`` is
     then what to call the score where a column has that name already.
 
-    Only the text enters a score. A text without terms (null, empty, under three bytes) and any
+    Only the text enters a score. Voters with the judged text itself take no part, so that no label of a
+    document decides on that document. A text without terms (null, empty, under three bytes) and any
     text when no labels exist get the share of label 1 among the votes (0.5 without labels).
     Repeated rows stay repeated, an empty table gives an empty result, and further columns are
     not read. The broadcast holds at most ``2 * per_label`` vectors."""
@@ -142,6 +145,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL
             score = np.full(part.num_rows, plain)
             if len(voters):
                 near = (latent / np.maximum(size, 1e-9)[:, None]) @ voters.T
+                near[near >= SAME_TEXT] = 0
                 k = min(neighbours, len(voters))
                 top = np.argpartition(-near, k - 1, axis=1)[:, :k]
                 power = np.maximum(np.take_along_axis(near, top, axis=1), 0) ** 8 * np.abs(votes[top]) + 1e-12
