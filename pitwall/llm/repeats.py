@@ -11,7 +11,8 @@ and equal windows always lie in blocks with the same anchor.
   blocks are brought together by anchor and their windows compared one by one. An anchor with more
   of them than one task should hold passes its windows on to a comparison spread by window.
 
-Comparing is by two 64-bit hashes. Copies inside one batch are settled in the task that reads it,
+Windows of bytes are compared through a Burrows-Wheeler transform of the blocks brought together;
+blocks, windows of words and windows spread over tasks by two 64-bit hashes. Copies inside one batch are settled in the task that reads it,
 so a passage that a large share of the documents holds reaches a shuffle once per batch.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.tables import stored
 from pitwall.llm.texts import SpanHash, mix, signed, text_chunks
+from pitwall.llm.transform import equal_windows
 
 Units = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From a text buffer and its row offsets to unit values and the offset of each row's first unit."""
@@ -37,6 +39,8 @@ EMPTY = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 # Comparing this much needs about 250 MB in a task.
 HELD_BYTES = 12 << 20
 PIECES = 2000
+# A transform needs about 70 times its bytes. Blocks of one anchor beyond this are compared by hashes.
+TRANSFORM_BYTES = 3 << 20
 
 
 class Windows(NamedTuple):
@@ -125,8 +129,10 @@ def read_pieces(marked: DataFrame, kind: Windows) -> DataFrame:
         run, "anchor long, doc_id long, start int, piece binary")
 
 
-def piece_windows(table: pa.Table, length: int, dtype: type) -> tuple[np.ndarray, ...]:
-    """Id, start and two hashes of every window of the pieces."""
+def piece_windows(table: pa.Table, length: int, dtype: type, transform: bool = False) -> tuple[np.ndarray, ...]:
+    """Id and start of every window of the pieces, then what tells its content.
+
+    That is two hashes, or with ``transform`` (for bytes) one number, which holds within ``table`` only."""
     sizes = pc.binary_length(table.column("piece")).to_numpy() // np.dtype(dtype).itemsize
     values = np.frombuffer(b"".join(table.column("piece").to_pylist()), dtype)
     ends = np.cumsum(sizes)
@@ -134,15 +140,30 @@ def piece_windows(table: pa.Table, length: int, dtype: type) -> tuple[np.ndarray
     piece = np.repeat(np.arange(len(sizes)), count)
     inner = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
     at = (ends - sizes)[piece] + inner
-    return (table.column("doc_id").to_numpy()[piece], table.column("start").to_numpy()[piece] + inner,
-            *(SpanHash(values, seed)(at, at + length) for seed in (1, 2)))
+    content = ([equal_windows(values, sizes, length)[at]] if transform else
+               [SpanHash(values, seed)(at, at + length) for seed in (1, 2)])
+    return table.column("doc_id").to_numpy()[piece], table.column("start").to_numpy()[piece] + inner, *content
+
+
+def by_anchor(table: pa.Table, limit: int) -> Iterator[pa.Table]:
+    """Slices of pieces sorted by anchor, which keep each anchor whole and hold up to ``limit`` bytes of
+    pieces where an anchor alone has no more."""
+    anchors, sizes = table.column("anchor").to_numpy(), pc.binary_length(table.column("piece")).to_numpy()
+    heads = np.append(np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])), len(anchors))
+    before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[heads]
+    first = 0
+    while first < len(heads) - 1:
+        last = max(first + 1, int(np.searchsorted(before, before[first] + limit, side="right")) - 1)
+        yield table.slice(heads[first], heads[last] - heads[first])
+        first = last
 
 
-def settle(pieces: DataFrame, kind: Windows, limit: int = HELD_BYTES) -> DataFrame:
+def settle(pieces: DataFrame, kind: Windows, limit: int = HELD_BYTES, transform_limit: int = TRANSFORM_BYTES) -> DataFrame:
     """Repeated windows among pieces with the same anchor.
 
     Rows with ``open`` false are repeated ones (``windows`` from ``start`` on). Anchors with pieces of
-    more than ``limit`` bytes give all their windows as open rows with their hashes instead."""
+    more than ``limit`` bytes give all their windows as open rows with their hashes instead. Of bytes, up to
+    ``transform_limit`` at a time are compared through a transform."""
     dtype = np.uint8 if kind.units(*EMPTY)[0].dtype == np.uint8 else np.uint64
 
     def rows(ids, start, windows, one, two, unsettled):
@@ -150,9 +171,14 @@ def settle(pieces: DataFrame, kind: Windows, limit: int = HELD_BYTES) -> DataFra
                                 pa.array(signed(one)), pa.array(signed(two)), pa.array(np.full(len(ids), unsettled))],
                                names=["doc_id", "start", "windows", "one", "two", "open"])
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        ids, start, one, two = piece_windows(table, kind.length, dtype)
-        again = not_first(ids, start, one, two)
+    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for part in by_anchor(table, transform_limit) if dtype == np.uint8 else [table]:
+            yield compare_part(part)
+
+    def compare_part(table: pa.Table) -> pa.RecordBatch:
+        small = dtype == np.uint8 and pc.sum(pc.binary_length(table.column("piece"))).as_py() <= transform_limit
+        ids, start, *content = piece_windows(table, kind.length, dtype, transform=small)
+        again = not_first(ids, start, *content)
         ids, start = ids[again], start[again]
         new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1)])[:len(ids)])
         none = np.zeros(len(new), np.uint64)
@@ -178,7 +204,7 @@ def settle(pieces: DataFrame, kind: Windows, limit: int = HELD_BYTES) -> DataFra
                 if held.num_rows and held.get_total_buffer_size() > limit:
                     whole = int(np.searchsorted(anchors, anchors[-1]))
                     if whole:
-                        yield compare(held.slice(0, whole))
+                        yield from compare(held.slice(0, whole))
                         held = pa.concat_tables([held.slice(whole)]).combine_chunks().take(
                             pa.array(np.arange(held.num_rows - whole)))
                     else:
@@ -186,7 +212,7 @@ def settle(pieces: DataFrame, kind: Windows, limit: int = HELD_BYTES) -> DataFra
                         yield pass_on(held)
                         held = held.slice(0, 0)
         if held is not None and held.num_rows:
-            yield compare(held)
+            yield from compare(held)
 
     return (pieces.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(run, "doc_id long, start int, windows int, one long, two long, open boolean"))
