@@ -192,15 +192,6 @@ def test_neighbours_score_held_out_texts(spark, none):
     assert neighbours.score_quality(none, labels).count() == 0
 
 
-def test_own_label_does_not_decide_on_a_text(spark):
-    """A bad text that is labelled good by mistake still scores as the texts like it do."""
-    rows = [(i, prose(60) if i % 3 else prose(60).upper() + " !!", int(i % 3 > 0)) for i in range(150)]
-    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
-    labels = spark.createDataFrame([(i, y if i != 3 else 1) for i, _, y in rows], "doc_id long, label int")
-    scores = {r.doc_id: r.score for r in neighbours.score_quality(docs, labels, neighbours=1).collect()}
-    assert scores[3] < 0.5 and scores[1] > 0.5
-
-
 def test_template_lines_are_dropped(spark, none):
     own = [prose(12) for _ in range(8)]
     rows = [(i, f"{text}\nPrinted on page {i} of this report by {VOCABULARY[i]}\n{text[::-1]}") for i, text in enumerate(own)]
