@@ -71,13 +71,11 @@ def _unnest_results(raw: DataFrame, fields: dict[str, str], *extra: Column | str
 
     Only the named element fields are taken, each as a parallel array
     (``races.results.driver.driverId`` and so on) zipped back together. Unlike exploding
-    the element struct, this lets Parquet read just those nested leaves."""
+    the element struct, this lets Parquet read just those nested leaves. The parent's columns
+    are computed before the explode, once per payload and not once per element."""
     arrays = [F.col(f"races.results.{path}").alias(alias) for alias, path in fields.items()]
-    return raw.select(
-        *extra,
-        *_lineage(),
-        F.posexplode(F.arrays_zip(*arrays)).alias("result_index", "r"),
-    )
+    rows = raw.select(*extra, *_lineage(), *arrays)
+    return rows.select(*rows.columns[:-len(arrays)], F.posexplode(F.arrays_zip(*fields)).alias("result_index", "r"))
 
 
 def race_results(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -112,6 +110,13 @@ def race_results(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def result_ids(raw: DataFrame) -> DataFrame:
+    """The race, driver, team and circuit id of each result element, read without its other fields."""
+    rows = _unnest_results(raw, {"driver_id": "driver.driverId", "team_id": "team.teamId"},
+                           F.col("races.raceId").alias("race_id"), _first_circuit().getField("circuitId").alias("circuit_id"))
+    return rows.select("race_id", "r.driver_id", "r.team_id", "circuit_id")
+
+
 def race_drivers(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One driver row per result element (not deduplicated), birthday parsed from either layout."""
     fields = {"driver_id": "driver.driverId", "name": "driver.name", "surname": "driver.surname",

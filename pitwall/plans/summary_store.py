@@ -25,7 +25,6 @@ from pyspark.sql.types import DoubleType, StructType
 from pitwall import schemas
 from pitwall.operators import curated, flatten, summaries
 from pitwall.operators.ingest import parse_landed_files
-from pitwall.operators.latest import latest_by_key
 from pitwall.operators.lookup import track_type_rows
 from pitwall.streaming.flows import LOOKUP_ROWS
 from pitwall.streaming.merge import configured_buckets, merge_batch, read_merged
@@ -109,9 +108,10 @@ class SummaryStore:
         """The current rows of a summary."""
         return self.table(name).where("change != 'removed'").drop("change", "run")
 
-    def _merge(self, name: str, rows: DataFrame, run: int, keys: Sequence[str], order: Sequence[str]) -> None:
+    def _merge(self, name: str, rows: DataFrame, run: int, keys: Sequence[str], order: Sequence[str],
+               batch_order: Sequence[str] | None = None) -> None:
         merge_batch(self.spark, rows, run, f"{self.root}/{name}", keys, order, self.schemas[name],
-                    buckets=configured_buckets(self.spark))
+                    buckets=configured_buckets(self.spark), batch_order=batch_order)
 
     def add_track_types(self, files: DataFrame, run: int) -> None:
         """Merges lookup files into the track types and brings the circuit summary up to date."""
@@ -125,19 +125,21 @@ class SummaryStore:
         ``raw`` is read several times, so it should be stored. With a ``payload_index`` the later of two
         payloads of one file counts as newer."""
         place = ["payload_index"] if "payload_index" in raw.columns else []
-        new = {}
-        for name, (rows, keys, order) in KEYED.items():
-            at = order.index("file_path") + 1
-            new[name] = latest_by_key(rows(raw, place), keys, [*order[:at], *place, *order[at:]]).drop(*place)
         noted = f"{self.root}/touched/run={run}"
         if not path_exists(self.spark, f"{noted}/_SUCCESS"):
             # Noted before the fact changes: a corrected result also touches the team it had before.
-            before = self.table("fact").join(new["fact"].select("race_id", "driver_id"), ["race_id", "driver_id"], "left_semi")
+            new = flatten.result_ids(raw)
+            before = self.table("fact").join(new, ["race_id", "driver_id"], "left_semi").select(*new.columns)
             ids = [F.struct(F.lit(c).alias("column"), F.col(c).alias("id")) for c in ("driver_id", "team_id", "circuit_id")]
-            touched = new["fact"].unionByName(before).select(F.explode(F.array(*ids)).alias("t")).select("t.*")
+            touched = new.unionByName(before).select(F.explode(F.array(*ids)).alias("t")).select("t.*")
             touched.where("id is not null").distinct().write.mode("overwrite").parquet(noted)
-        _at_once(lambda name=name, keys=keys, order=order: self._merge(name, new[name], run, keys, order)
-                 for name, (_, keys, order) in KEYED.items())
+
+        def merge(name: str) -> None:
+            rows, keys, order = KEYED[name]
+            at = order.index("file_path") + 1
+            self._merge(name, rows(raw, place), run, keys, order, [*order[:at], *place, *order[at:]])
+
+        _at_once(lambda name=name: merge(name) for name in KEYED)
         self._refresh(self.spark.read.parquet(noted), run)
 
     def _refresh(self, touched: DataFrame | None, run: int) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pitwall.operators import curated, flatten
+from pitwall.operators.ingest import parse_landed_files
 from pitwall.plans import jobs
 from tests.conftest import data_dir
 
@@ -31,6 +32,16 @@ def test_scans_read_only_needed_columns(spark):
     assert "source_url" not in read_schema and "races" in read_schema
 
 
+def test_landed_bodies_are_parsed_once(spark):
+    landed = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "landing_files.parquet"))
+    assert _plan(parse_landed_files(landed, "")).count("from_json(") == 1
+
+
+def test_values_of_a_payload_are_computed_before_its_results_are_unnested(spark):
+    plan = _plan(flatten.race_results(jobs._raw(spark, os.path.join(data_dir(), "sf0.001"))))
+    assert "try_to_date" not in plan[:plan.index("Generate")] and "try_to_date" in plan
+
+
 STREAMING_OR_WRITING = {"ingest_landing_files", "stream_landing_to_results", "ingest_track_type_files",
                         "stream_fan_out", "upsert_fact_results", "upsert_dim_drivers", "run_incremental",
                         "full_refresh", "quarantine_bad_payloads", "driver_track_type_summary",

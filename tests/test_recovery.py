@@ -73,6 +73,16 @@ def test_merge_into_an_empty_folder_and_with_other_buckets(spark):
         _merge(spark, [(1, 1, "b")], 1, path, buckets=8)
 
 
+def test_merge_orders_a_batch_by_columns_that_are_not_stored(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="pitwall-merge-"), "table")
+    schema = spark.createDataFrame([], "k int, at int, v string").schema
+    for batch, at in enumerate((0, 0, 1)):
+        rows = [(k, at, f"{batch}{place}", place) for k in (1, 2, None) for place in (1, 3, 2)]
+        merge_batch(spark, spark.createDataFrame(rows, "k int, at int, v string, place int"), batch, path, ["k"], ["at"],
+                    schema, buckets=4, batch_order=["at", "place"])
+    assert {r.k: r.v for r in read_merged(spark, path, schema).collect()} == {1: "23", 2: "23", None: "23"}
+
+
 def test_each_request_is_sent_once(spark):
     calls = tempfile.mkdtemp(prefix="pitwall-calls-")
 
